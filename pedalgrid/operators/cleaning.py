@@ -151,3 +151,15 @@ def station_validate(stations: DataFrame, settings: Settings = DEFAULT_SETTINGS)
         .when(F.col("rack_total_count") <= 0, F.lit("no_racks"))
     )
     return stations.select("station_id", reason.isNull().alias("is_valid"), reason.alias("reason"))
+
+
+# Reference SQL (DuckDB) of the strict station check.
+STATION_VALIDATE_SQL = """
+SELECT station_id, reason IS NULL AS is_valid, reason FROM (
+  SELECT station_id, CASE
+    WHEN station_id IS NULL OR station_name IS NULL OR latitude IS NULL OR longitude IS NULL
+         OR rack_total_count IS NULL THEN 'missing'
+    WHEN NOT (latitude BETWEEN 37.0 AND 38.0 AND longitude BETWEEN 126.0 AND 127.5) THEN 'out_of_bounds'
+    WHEN rack_total_count <= 0 THEN 'no_racks' END AS reason
+  FROM bike_stations)
+"""

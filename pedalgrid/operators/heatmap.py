@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pedalgrid.functions import band_emoji, band_label, classify, printf_round
 from pedalgrid.schemas import CELL_FIELDS
 from pedalgrid.settings import DAY_NAMES, DEFAULT_SETTINGS, Settings
+from pedalgrid.sql.fragments import band as _b, emoji as _e, fmt as _f, label as _l
 
 CELL_COLUMNS = ["avg_available", "avg_ratio", "status", "status_label", "status_emoji", "sample_count"]
 
@@ -188,3 +189,82 @@ def weekly_document(stations: DataFrame, stats: DataFrame, settings: Settings =
         F.array(*[F.lit(n) for n in DAY_NAMES]).alias("day_names"),
         weekly.alias("weekly_data"),
     )
+
+
+# Reference SQL (DuckDB) of the heatmap queries with their standard parameters.
+
+_CELL_SELECT = f"""
+  CASE WHEN c.ratio IS NULL THEN 0.0 ELSE {_f('c.available', 1)} END AS avg_available,
+  CASE WHEN c.ratio IS NULL THEN 0.0 ELSE {_f('c.ratio', 3)} END AS avg_ratio,
+  {_b('c.ratio', 'unknown')} AS status,
+  {_l(_b('c.ratio', 'unknown'))} AS status_label,
+  {_e(_b('c.ratio', 'unknown'))} AS status_emoji,
+  COALESCE(c.sample_count, 0)::BIGINT AS sample_count"""
+
+_ALL_WEEKDAY_CELLS = """
+  SELECT station_id, hour_of_day,
+    ((2 * SUM((avg_availability * 100)::BIGINT) * 10000 + COUNT(*)) // (2 * COUNT(*)))::DOUBLE / 1e6 / 100
+      AS ratio,
+    ((2 * SUM((avg_parking_count * 100)::BIGINT) * 10000 + COUNT(*)) // (2 * COUNT(*)))::DOUBLE / 1e6
+      AS available,
+    SUM(sample_count)::BIGINT AS sample_count, MAX(last_updated) AS last_updated
+  FROM availability_stats GROUP BY station_id, hour_of_day"""
+
+HOURLY_HEATMAP_DAY_SQL = f"""
+WITH c AS (
+  SELECT station_id, hour_of_day AS hour, avg_availability::DOUBLE / 100 AS ratio,
+         avg_parking_count::DOUBLE AS available, sample_count, last_updated
+  FROM availability_stats WHERE day_of_week = 2)
+SELECT s.station_id, h.hour::INT AS hour, {_CELL_SELECT}, c.last_updated
+FROM bike_stations s CROSS JOIN range(24) h(hour)
+LEFT JOIN c ON c.station_id = s.station_id AND c.hour = h.hour
+"""
+
+HOURLY_HEATMAP_SQL = f"""
+WITH c AS ({_ALL_WEEKDAY_CELLS})
+SELECT s.station_id, h.hour::INT AS hour, {_CELL_SELECT}, c.last_updated
+FROM bike_stations s CROSS JOIN range(24) h(hour)
+LEFT JOIN c ON c.station_id = s.station_id AND c.hour_of_day = h.hour
+"""
+
+WEEKLY_HEATMAP_SQL = f"""
+WITH c AS (
+  SELECT station_id, day_of_week, hour_of_day AS hour, avg_availability::DOUBLE / 100 AS ratio,
+         avg_parking_count::DOUBLE AS available, sample_count, last_updated
+  FROM availability_stats)
+SELECT s.station_id, d.dow::INT AS day_of_week,
+  ['월요일','화요일','수요일','목요일','금요일','토요일','일요일'][d.dow + 1] AS day_name,
+  h.hour::INT AS hour, {_CELL_SELECT}, c.last_updated
+FROM bike_stations s CROSS JOIN range(7) d(dow) CROSS JOIN range(24) h(hour)
+LEFT JOIN c ON c.station_id = s.station_id AND c.day_of_week = d.dow AND c.hour = h.hour
+"""
+
+_CITY_CELL = f"""
+  CASE WHEN c.ratio IS NULL THEN 0.0 ELSE {_f('c.available', 1)} END AS avg_available,
+  CASE WHEN c.ratio IS NULL THEN 0.0 ELSE {_f('c.ratio', 3)} END AS avg_ratio,
+  {_b('c.ratio', 'critical')} AS status,
+  {_l(_b('c.ratio', 'critical'))} AS status_label,
+  {_e(_b('c.ratio', 'critical'))} AS status_emoji,
+  COALESCE(c.sample_count, 0)::BIGINT AS sample_count"""
+
+_TOP_STATIONS = """
+  SELECT station_id, station_name, latitude::DOUBLE AS lat, longitude::DOUBLE AS lng,
+         rack_total_count AS capacity
+  FROM bike_stations WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  ORDER BY station_name COLLATE "binary", station_id LIMIT 100"""
+
+CITY_HEATMAP_DAY_SQL = f"""
+WITH t AS ({_TOP_STATIONS}),
+c AS (SELECT station_id, avg_availability::DOUBLE / 100 AS ratio, avg_parking_count::DOUBLE AS available,
+             sample_count
+      FROM availability_stats WHERE hour_of_day = 8 AND day_of_week = 2)
+SELECT t.station_id, t.station_name, t.lat, t.lng, t.capacity, {_CITY_CELL}
+FROM t LEFT JOIN c ON c.station_id = t.station_id
+"""
+
+CITY_HEATMAP_SQL = f"""
+WITH t AS ({_TOP_STATIONS}),
+c AS (SELECT * FROM ({_ALL_WEEKDAY_CELLS}) WHERE hour_of_day = 8)
+SELECT t.station_id, t.station_name, t.lat, t.lng, t.capacity, {_CITY_CELL}
+FROM t LEFT JOIN c ON c.station_id = t.station_id
+"""

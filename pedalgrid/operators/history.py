@@ -12,6 +12,7 @@ from pedalgrid.functions import availability_rate as rate_expr
 from pedalgrid.functions import display_percent as percent_expr
 from pedalgrid.functions import ntz, safe_ratio
 from pedalgrid.schemas import HISTORY
+from pedalgrid.sql.fragments import rate as _rate, ratio as _ratio
 
 HISTORY_COLUMNS = HISTORY.fieldNames()
 
@@ -174,3 +175,35 @@ def apply_changes(table: DataFrame, fates: DataFrame) -> DataFrame:
         *[F.coalesce(F.col("_to"), F.col("station_id")).alias("station_id") if c == "station_id" else F.col(c)
           for c in cols]
     )
+
+
+# Reference SQL (DuckDB) of the history queries with their standard parameters.
+AVAILABILITY_RATE_SQL = f"""
+SELECT id, station_id, {_rate('parking_bike_count', 'rack_total_count')} AS availability_rate,
+       {_ratio('parking_bike_count', 'rack_total_count')} AS ratio
+FROM status_history
+"""
+
+DISPLAY_PERCENT_SQL = f"""
+SELECT id, p AS percent, LEAST(p, 100) AS bar_percent, p > 100 AS over_capacity
+FROM (SELECT id, floor({_ratio('parking_bike_count', 'rack_total_count')} * 100 + 0.5)::INT AS p
+      FROM status_history)
+"""
+
+STATION_HISTORY_SQL = f"""
+SELECT id, station_id, parking_bike_count AS bikes_available, rack_total_count AS capacity, recorded_at,
+       {_ratio('parking_bike_count', 'rack_total_count')} AS ratio
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY station_id ORDER BY recorded_at DESC, id DESC) AS rn
+      FROM status_history WHERE recorded_at >= TIMESTAMP '2026-03-11 00:00:00')
+WHERE rn <= 500
+"""
+
+HISTORY_RETENTION_SQL = """
+SELECT * FROM status_history WHERE recorded_at >= TIMESTAMP '2026-03-05 00:00:00'
+"""
+
+HISTORY_REPEAT_AUDIT_SQL = """
+SELECT station_id, recorded_at, COUNT(*) AS copies, MIN(id) AS first_id, MAX(id) AS last_id,
+       COUNT(DISTINCT (parking_bike_count, rack_total_count)) AS variants
+FROM status_history GROUP BY station_id, recorded_at HAVING COUNT(*) >= 2
+"""

@@ -63,3 +63,31 @@ def constraint_audit(stations: DataFrame, history: DataFrame, stats: DataFrame,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", "rule", F.coalesce("violations", F.lit(0)).alias("violations"))
+
+
+# Reference SQL (DuckDB) of the audit.
+CONSTRAINT_AUDIT_SQL = """
+SELECT 'bike_stations' AS table_name, 'key_duplicate' AS rule,
+       (COUNT(*) - COUNT(DISTINCT station_id))::BIGINT AS violations FROM bike_stations
+UNION ALL SELECT 'bike_stations', 'name_null', COUNT(*) FILTER (WHERE station_name IS NULL) FROM bike_stations
+UNION ALL SELECT 'bike_stations', 'name_too_long', COUNT(*) FILTER (WHERE length(station_name) > 200)
+  FROM bike_stations
+UNION ALL SELECT 'bike_stations', 'position_null', COUNT(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL)
+  FROM bike_stations
+UNION ALL SELECT 'bike_stations', 'racks_null', COUNT(*) FILTER (WHERE rack_total_count IS NULL) FROM bike_stations
+UNION ALL SELECT 'status_history', 'key_duplicate', COUNT(*) - COUNT(DISTINCT id) FROM status_history
+UNION ALL SELECT 'status_history', 'station_unknown', COUNT(*) FROM status_history h
+  WHERE NOT EXISTS (SELECT 1 FROM bike_stations s WHERE s.station_id = h.station_id)
+UNION ALL SELECT 'status_history', 'recorded_at_null', COUNT(*) FILTER (WHERE recorded_at IS NULL)
+  FROM status_history
+UNION ALL SELECT 'availability_stats', 'key_duplicate',
+  COUNT(*) - COUNT(DISTINCT (station_id, hour_of_day, day_of_week)) FROM availability_stats
+UNION ALL SELECT 'availability_stats', 'station_unknown', COUNT(*) FROM availability_stats a
+  WHERE NOT EXISTS (SELECT 1 FROM bike_stations s WHERE s.station_id = a.station_id)
+UNION ALL SELECT 'availability_stats', 'hour_range', COUNT(*) FILTER (WHERE hour_of_day NOT BETWEEN 0 AND 23)
+  FROM availability_stats
+UNION ALL SELECT 'availability_stats', 'weekday_range', COUNT(*) FILTER (WHERE day_of_week NOT BETWEEN 0 AND 6)
+  FROM availability_stats
+UNION ALL SELECT 'availability_stats', 'availability_negative', COUNT(*) FILTER (WHERE avg_availability < 0)
+  FROM availability_stats
+"""
