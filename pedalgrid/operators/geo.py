@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalgrid.functions import great_circle_km, printf_round
-from pedalgrid.operators.stations import CURRENT_COLUMNS, newest_report, station_current
+from pedalgrid.operators.stations import STATION_CURRENT_SQL, CURRENT_COLUMNS, newest_report, station_current
 from pedalgrid.settings import DEFAULT_SETTINGS, Settings
 
 KM_PER_DEGREE = 2 * math.pi * DEFAULT_SETTINGS.earth_radius_km / 360.0
@@ -95,3 +95,15 @@ def nearby_join(points: DataFrame, stations: DataFrame, history: DataFrame) -> D
         F.rint(F.col("d") * 1000.0).cast("long").alias("distance_m"),
         F.coalesce("parking_bike_count", F.lit(0)).alias("current_bikes"),
     )
+
+
+# Reference SQL (DuckDB) of the radius search around the city centre.
+NEARBY_STATIONS_SQL = f"""
+WITH c AS ({STATION_CURRENT_SQL}),
+d AS (SELECT c.*, 6371 * acos(GREATEST(-1, LEAST(1, cos(radians(37.5665))*cos(radians(lat))
+        *cos(radians(lng) - radians(126.9780)) + sin(radians(37.5665))*sin(radians(lat))))) AS d
+      FROM c WHERE lat IS NOT NULL AND lng IS NOT NULL)
+SELECT station_id, station_name, lat, lng, capacity, current_bikes, last_updated,
+       printf('%.2f', d)::DOUBLE AS distance_km, round_even(d * 1000, 0)::BIGINT AS distance_m
+FROM d WHERE d <= 1.0 ORDER BY d, station_id, current_bikes LIMIT 20
+"""

@@ -16,6 +16,9 @@ from pedalgrid.functions import advice_percent, band_label
 from pedalgrid.operators.heatmap import heatmap_document
 from pedalgrid.operators.stations import realtime_availability
 from pedalgrid.settings import DEFAULT_SETTINGS, Settings
+from pedalgrid.operators.heatmap import HOURLY_HEATMAP_SQL
+from pedalgrid.operators.stations import REALTIME_AVAILABILITY_SQL
+from pedalgrid.sql.fragments import label as _sql_label
 
 
 def _hours_where(cells: Column, statuses: tuple[str, ...]) -> Column:
@@ -155,3 +158,65 @@ def station_full(stations: DataFrame, history: DataFrame, stats: DataFrame, as_o
         .join(advice, "station_id", "left")
         .select("station_id", "station_info", "realtime", "heatmap", "recommendation")
     )
+
+
+# Reference SQL (DuckDB) of the advice queries at the standard report time (hour 23).
+_LISTS = f"""
+  SELECT station_id,
+    COALESCE(list(hour ORDER BY hour) FILTER (WHERE sample_count > 0 AND status = 'high'), [])
+      AS recommended_hours,
+    COALESCE(list(hour ORDER BY hour) FILTER (WHERE sample_count > 0 AND status IN ('low', 'critical')), [])
+      AS avoid_hours,
+    MAX(CASE WHEN hour = 23 AND sample_count > 0 THEN status END) AS usual_status
+  FROM ({HOURLY_HEATMAP_SQL}) GROUP BY station_id"""
+
+BEST_AVOID_HOURS_SQL = f"""
+SELECT station_id, recommended_hours, avoid_hours,
+       list_slice(list_filter(recommended_hours, lambda h: h BETWEEN 7 AND 22), 1, 3) AS suggested_hours,
+       len(recommended_hours) > 0 AND len(list_filter(recommended_hours, lambda h: h BETWEEN 7 AND 22)) = 0
+         AS night_only
+FROM ({_LISTS})
+"""
+
+RECOMMEND_TYPICAL_SQL = f"""
+WITH l AS ({_LISTS}),
+a AS (SELECT station_id, recommended_hours,
+        list_filter(recommended_hours, lambda h: h BETWEEN 7 AND 22) AS day_hours,
+        CASE WHEN usual_status IS NULL THEN 'no_data_this_hour'
+             WHEN usual_status IN ('low', 'critical') AND len(recommended_hours) > 0
+                  AND len(list_filter(recommended_hours, lambda h: h BETWEEN 7 AND 22)) = 0 THEN 'no_daytime_supply'
+             WHEN usual_status = 'high' THEN 'usually_plenty'
+             WHEN usual_status = 'medium' THEN 'usually_fair'
+             WHEN usual_status = 'low' THEN 'usually_low'
+             ELSE 'usually_empty' END AS advice
+      FROM l)
+SELECT station_id, advice,
+  CASE WHEN advice IN ('usually_fair', 'usually_low', 'usually_empty') THEN
+    CASE WHEN len(day_hours) > 0 THEN list_slice(day_hours, 1, 3) ELSE list_slice(recommended_hours, 1, 3) END
+  ELSE []::INT[] END AS suggested_hours
+FROM a
+"""
+
+RECOMMEND_LIVE_SQL = f"""
+WITH l AS ({_LISTS}),
+rt AS (SELECT station_id, station_name, status AS current_status, ratio FROM ({REALTIME_AVAILABILITY_SQL})),
+j AS (SELECT rt.*, l.usual_status, l.recommended_hours, l.avoid_hours,
+        list_slice(list_filter(l.recommended_hours, lambda h: h BETWEEN 7 AND 22), 1, 3) AS suggested,
+        len(l.recommended_hours) > 0 AND len(list_filter(l.recommended_hours, lambda h: h BETWEEN 7 AND 22)) = 0
+          AS night_only
+      FROM rt JOIN l ON l.station_id = rt.station_id),
+a AS (SELECT *, CASE
+        WHEN current_status IN ('high', 'medium') AND usual_status IN ('low', 'critical') THEN 'hurry'
+        WHEN current_status IN ('high', 'medium') THEN 'rent_now'
+        WHEN night_only THEN 'no_daytime_supply'
+        WHEN usual_status IN ('high', 'medium') THEN 'check_again_soon'
+        WHEN usual_status IN ('low', 'critical') AND len(suggested) > 0 THEN 'short_try_hours'
+        WHEN usual_status IN ('low', 'critical') THEN 'short_try_elsewhere'
+        WHEN current_status = 'low' THEN 'low_now'
+        ELSE 'empty_now' END AS advice FROM j)
+SELECT station_id, station_name, current_status, {_sql_label('current_status')} AS current_status_label,
+       usual_status, advice, trunc(ratio * 100)::INT AS percent,
+       CASE WHEN advice IN ('short_try_hours', 'low_now', 'empty_now') THEN suggested ELSE []::INT[] END AS hours,
+       recommended_hours, avoid_hours
+FROM a
+"""
