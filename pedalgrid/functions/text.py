@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space, plus the four ASCII separators that Python's str.strip() removes.
-WHITE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# Unicode white space (the White_Space property), plus the four ASCII separators
+# 0x1C-0x1F that Python's str.strip() also removes.
+WHITE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_unicode(col: Column) -> Column:
     """Remove leading and trailing Unicode white space (tabs, ideographic spaces, ...)."""
-    return F.regexp_replace(col, rf"^{WHITE}+|{WHITE}+$", "")
+    return F.btrim(col, F.lit(WHITE_CHARS))
 
 
 def is_blank(col: Column) -> Column:

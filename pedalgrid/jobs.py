@@ -268,11 +268,17 @@ def weekly_requests_batch(spark: SparkSession, d: str) -> DataFrame:
 # Each run seeds a private store (below the session's checkpoint folder) from the
 # exported tables, performs its writes there and returns what it wrote.
 
-def _store(spark: SparkSession, d: str, label: str, names: tuple[str, ...]):
+def _store(spark: SparkSession, d: str, label: str, names: tuple[str, ...], link: bool = False):
+    """A private store holding the named tables: copied, or linked when the job only
+    reads them and publishes whole new versions."""
     from pedalgrid.sources.store import TableStore
     from pedalgrid.sources.workdir import new_run_dir
 
     store = TableStore(spark, new_run_dir(spark, label))
+    if link:
+        for n in names:
+            store.link(n, f"{d.rstrip('/')}/{n}.parquet")
+        return store
     return store.seed({n: _t(spark, d, n) for n in names})
 
 
@@ -398,7 +404,7 @@ def ingest_cycle(spark: SparkSession, d: str) -> DataFrame:
     """Apply every landed poll to the tables; one summary row per poll."""
     from pedalgrid.plans.ingest import LEDGER, apply_polls
 
-    store = _store(spark, d, "ingest", ("bike_stations", "status_history", "availability_stats"))
+    store = _store(spark, d, "ingest", ("bike_stations", "status_history", "availability_stats"), link=True)
     apply_polls(store, _t(spark, d, "feed_pages"))
     return store.read(LEDGER, schema=None)
 
@@ -407,7 +413,8 @@ def ingest_cycle_stream(spark: SparkSession, d: str) -> DataFrame:
     """The ingestion cycle run as a stream over the landed pages until idle."""
     from pedalgrid.streaming.ingest_stream import IngestStream
 
-    store = _store(spark, d, "ingest-stream", ("bike_stations", "status_history", "availability_stats"))
+    store = _store(spark, d, "ingest-stream", ("bike_stations", "status_history", "availability_stats"),
+                   link=True)
     job = IngestStream(spark, f"{d.rstrip('/')}/feed_pages.parquet", store, f"{store.root}/_checkpoint")
     job.run_until_idle()
     return job.summary()

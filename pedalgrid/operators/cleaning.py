@@ -39,20 +39,31 @@ def _val(key: str) -> Column:
     return F.try_element_at("record", F.lit(key))
 
 
-def _int_field(key: str) -> tuple[Column, Column]:
-    """(parsed value, is_bad) of a count: absent is 0, present must be an integer text."""
-    text = strip_unicode(_val(key))
-    parsed = text.try_cast("int")
-    bad = _has(key) & (~text.rlike(INT_TEXT) | parsed.isNull())
-    return F.when(_has(key), parsed).otherwise(F.lit(0)), bad
+def _parsed(records: DataFrame) -> DataFrame:
+    """First projection: per field its presence, raw text, stripped text and parsed value.
+
+    Rules then refer to these columns, so each text is stripped and parsed once.
+    """
+    cols = [F.col(c) for c in records.columns]
+    for key, short in ((ID, "id"), (NAME, "name"), (LAT, "lat"), (LNG, "lng"), (RACKS, "racks"), (BIKES, "bikes")):
+        cols += [_has(key).alias(f"has_{short}"), _val(key).alias(f"raw_{short}"),
+                 strip_unicode(_val(key)).alias(f"txt_{short}")]
+    return records.select(*cols).select(
+        "*",
+        F.col("txt_racks").try_cast("int").alias("int_racks"),
+        F.col("txt_bikes").try_cast("int").alias("int_bikes"),
+        F.col("txt_lat").try_cast("double").alias("num_lat"),
+        F.col("txt_lng").try_cast("double").alias("num_lng"),
+    )
+
 
+def _count_bad(short: str) -> Column:
+    return F.col(f"has_{short}") & (~F.col(f"txt_{short}").rlike(INT_TEXT) | F.col(f"int_{short}").isNull())
 
-def _coord(key: str) -> tuple[Column, Column]:
-    """(parsed double, is_bad) of a coordinate; absent gives null, not bad."""
-    text = strip_unicode(_val(key))
-    parsed = text.try_cast("double")
-    bad = _has(key) & _val(key).isNotNull() & (~text.rlike(FLOAT_TEXT) | parsed.isNull())
-    return parsed, bad
+
+def _coord_bad(short: str) -> Column:
+    return (F.col(f"has_{short}") & F.col(f"raw_{short}").isNotNull()
+            & (~F.col(f"txt_{short}").rlike(FLOAT_TEXT) | F.col(f"num_{short}").isNull()))
 
 
 def in_box(lat: Column, lng: Column, settings: Settings = DEFAULT_SETTINGS) -> Column:
@@ -67,29 +78,26 @@ def in_box(lat: Column, lng: Column, settings: Settings = DEFAULT_SETTINGS) -> C
 
 def with_verdict(records: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Adds typed columns and ``reason`` (null when the record is accepted)."""
-    racks, bad_racks = _int_field(RACKS)
-    bikes, bad_bikes = _int_field(BIKES)
-    lat, bad_lat = _coord(LAT)
-    lng, bad_lng = _coord(LNG)
-    id_raw = _val(ID)
-    missing_id = ~_has(ID) | (id_raw.isNotNull() & is_blank(id_raw))
+    p = _parsed(records)
+    missing_id = ~F.col("has_id") | (F.col("raw_id").isNotNull() & (F.length("txt_id") == 0))
     null_field = F.lit(False)
-    for key in FIELDS:
-        null_field = null_field | (_has(key) & _val(key).isNull())
+    for short in ("id", "name", "lat", "lng", "racks", "bikes"):
+        null_field = null_field | (F.col(f"has_{short}") & F.col(f"raw_{short}").isNull())
+    bad = _count_bad("racks") | _count_bad("bikes") | _coord_bad("lat") | _coord_bad("lng")
     reason = (
         F.when(missing_id, F.lit("missing_id"))
         .when(null_field, F.lit("null_field"))
-        .when(bad_racks | bad_bikes | bad_lat | bad_lng, F.lit("bad_number"))
-        .when(~in_box(lat, lng, settings), F.lit("out_of_bounds"))
+        .when(bad, F.lit("bad_number"))
+        .when(~in_box(F.col("num_lat"), F.col("num_lng"), settings), F.lit("out_of_bounds"))
     )
-    return records.select(
-        "*",
-        strip_unicode(id_raw).alias("station_id"),
-        F.coalesce(strip_unicode(_val(NAME)), F.lit("")).alias("station_name"),
-        lat.alias("latitude"),
-        lng.alias("longitude"),
-        racks.alias("rack_total_count"),
-        bikes.alias("parking_bike_count"),
+    return p.select(
+        *records.columns,
+        F.col("txt_id").alias("station_id"),
+        F.coalesce(F.col("txt_name"), F.lit("")).alias("station_name"),
+        F.col("num_lat").alias("latitude"),
+        F.col("num_lng").alias("longitude"),
+        F.when(F.col("has_racks"), F.col("int_racks")).otherwise(F.lit(0)).alias("rack_total_count"),
+        F.when(F.col("has_bikes"), F.col("int_bikes")).otherwise(F.lit(0)).alias("parking_bike_count"),
         reason.alias("reason"),
     )
 
@@ -114,15 +122,11 @@ def feed_rejects(records: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> D
 
 def bbox_filter(records: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Records whose two coordinates are decimal numbers inside the box; no other rule."""
-    lat, bad_lat = _coord(LAT)
-    lng, bad_lng = _coord(LNG)
-    present = _val(LAT).isNotNull() & _val(LNG).isNotNull()
-    return (
-        records.select("poll_id", "page_no", "record_no", lat.alias("latitude"), lng.alias("longitude"),
-                       (present & ~bad_lat & ~bad_lng).alias("numeric"))
-        .where(F.col("numeric") & in_box(F.col("latitude"), F.col("longitude"), settings))
-        .drop("numeric")
-    )
+    p = _parsed(records)
+    numeric = (F.col("raw_lat").isNotNull() & F.col("raw_lng").isNotNull()
+               & ~_coord_bad("lat") & ~_coord_bad("lng"))
+    return p.where(numeric & in_box(F.col("num_lat"), F.col("num_lng"), settings)).select(
+        "poll_id", "page_no", "record_no", F.col("num_lat").alias("latitude"), F.col("num_lng").alias("longitude"))
 
 
 def snapshot_split(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
