@@ -32,3 +32,21 @@ def ntz(t: datetime) -> Column:
 
 def days_before(t: datetime, days: int) -> datetime:
     return t - timedelta(days=days)
+
+
+def since_filter(history, since: datetime):
+    """``recorded_at >= since``, plus the same bound on ``recorded_date`` when the frame
+    carries that partition column, so a partitioned table skips whole days."""
+    cond = F.col("recorded_at") >= ntz(since)
+    if "recorded_date" in history.columns:
+        cond = cond & (F.col("recorded_date") >= F.lit(since.date()))
+    return cond
+
+
+def weekday_filter(history, weekdays):
+    """Rows on the given weekdays (Monday 0); prunes date partitions when present."""
+    days = sorted(set(weekdays))
+    cond = weekday(F.col("recorded_at")).isin(days)
+    if "recorded_date" in history.columns:
+        cond = cond & weekday(F.col("recorded_date")).isin(days)
+    return cond

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pedalgrid.functions import availability_rate as rate_expr
 from pedalgrid.functions import display_percent as percent_expr
 from pedalgrid.functions import ntz, safe_ratio
+from pedalgrid.functions.timeparts import since_filter
 from pedalgrid.schemas import HISTORY
 from pedalgrid.sql.fragments import rate as _rate, ratio as _ratio
 
@@ -55,7 +56,7 @@ def station_history(history: DataFrame, as_of: datetime, hours: int = 24, limit:
     if not 1 <= hours <= 168:
         raise ValueError("hours must be 1-168")
     since = as_of - timedelta(hours=hours)
-    recent = history.where((F.col("recorded_at") >= ntz(since)) & (F.to_date("recorded_at") >= F.lit(since.date())))
+    recent = history.where(since_filter(history, since))
     w = Window.partitionBy("station_id").orderBy(F.col("recorded_at").desc(), F.col("id").desc())
     return (
         recent.withColumn("rn", F.row_number().over(w))
