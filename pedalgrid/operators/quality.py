@@ -41,14 +41,19 @@ def constraint_audit(stations: DataFrame, history: DataFrame, stats: DataFrame,
         _dup(F.count(F.lit(1)), F.count_distinct("id")).alias("key_duplicate"),
         F.count_if(F.col("recorded_at").isNull()).alias("recorded_at_null"),
     )
-    h_unknown = history.join(known, "station_id", "left_anti").agg(F.count(F.lit(1)).alias("station_unknown"))
+    # Counted per station first, so the reference check joins one row per station.
+    per_station = history.groupBy("station_id").agg(F.count(F.lit(1)).alias("n"))
+    h_unknown = per_station.join(known, "station_id", "left_anti").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("station_unknown"))
     t = stats.agg(
         _dup(F.count(F.lit(1)), F.count_distinct("station_id", "hour_of_day", "day_of_week")).alias("key_duplicate"),
         F.count_if(~F.col("hour_of_day").between(0, 23)).alias("hour_range"),
         F.count_if(~F.col("day_of_week").between(0, 6)).alias("weekday_range"),
         F.count_if(F.col("avg_availability") < 0).alias("availability_negative"),
     )
-    t_unknown = stats.join(known, "station_id", "left_anti").agg(F.count(F.lit(1)).alias("station_unknown"))
+    t_per_station = stats.groupBy("station_id").agg(F.count(F.lit(1)).alias("n"))
+    t_unknown = t_per_station.join(known, "station_id", "left_anti").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("station_unknown"))
 
     def melt(df: DataFrame, table: str) -> DataFrame:
         cols = df.columns
