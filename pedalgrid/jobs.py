@@ -203,12 +203,14 @@ def bbox_filter(spark: SparkSession, d: str) -> DataFrame:
 
 
 def snapshot_split(spark: SparkSession, d: str) -> DataFrame:
+    """History facts of accepted records, stamped with their poll time."""
     clean = cleaning.feed_clean(feed.accepted_records(_t(spark, d, "feed_pages")), keep=["polled_at"])
     facts, _updates = cleaning.snapshot_split(clean)
     return facts
 
 
 def snapshot_updates(spark: SparkSession, d: str) -> DataFrame:
+    """The station-update half of the snapshot split: one row per accepted record."""
     clean = cleaning.feed_clean(feed.accepted_records(_t(spark, d, "feed_pages")), keep=["polled_at"])
     _facts, updates = cleaning.snapshot_split(clean)
     return updates

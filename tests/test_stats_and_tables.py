@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 from conftest import _norm, data_root, duck, rows_of
@@ -128,3 +129,19 @@ def test_status_classify(spark):
     cols, want = duck(d, STATUS_CLASSIFY_SQL)
     got = rows_of(jobs.status_classify(spark, d), cols)
     assert sorted(got, key=repr) == sorted([tuple(_norm(v) for v in r) for r in want], key=repr)
+
+
+def test_station_upsert_is_idempotent(spark):
+    from pedalgrid.operators import cleaning
+    from pedalgrid.plans.ingest import upsert_stations
+    from pedalgrid.sources import feed
+    from pedalgrid.sources.tables import read_table
+
+    d = f"{data_root()}/odd"
+    clean = cleaning.feed_clean(feed.accepted_records(read_table(spark, d, "feed_pages")), keep=["polled_at"])
+    updates = clean.select(F.struct("polled_at", "poll_id", "page_no", "record_no").alias("seq"), "station_id",
+                           "station_name", "latitude", "longitude", "rack_total_count",
+                           F.lit(datetime(2026, 3, 12)).cast("timestamp_ntz").alias("t"))
+    once = upsert_stations(read_table(spark, d, "bike_stations"), updates).checkpoint(eager=True)
+    twice = upsert_stations(once, updates)
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
