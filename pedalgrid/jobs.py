@@ -448,3 +448,15 @@ def run_summary(spark: SparkSession, d: str) -> DataFrame:
     from pedalgrid.plans.ingest import run_summary as summarise
 
     return summarise(_t(spark, d, "feed_pages"), _t(spark, d, "status_history"), _t(spark, d, "availability_stats"))
+
+
+# -- monitoring --------------------------------------------------------------------
+
+def feed_lateness(spark: SparkSession, d: str) -> DataFrame:
+    """How each poll's pages landed: copies, re-fetches and the worst landing delay."""
+    return feed.feed_lateness(_t(spark, d, "feed_pages"))
+
+
+def slot_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """How much of each station's weekly grid has statistics, and how fresh they are."""
+    return quality.slot_coverage(_t(spark, d, "bike_stations"), _t(spark, d, "availability_stats"))

@@ -96,3 +96,44 @@ UNION ALL SELECT 'availability_stats', 'weekday_range', COUNT(*) FILTER (WHERE d
 UNION ALL SELECT 'availability_stats', 'availability_negative', COUNT(*) FILTER (WHERE avg_availability < 0)
   FROM availability_stats
 """
+
+
+def slot_coverage(stations: DataFrame, stats: DataFrame) -> DataFrame:
+    """Per known station: how much of its 168-cell weekly grid has statistics.
+
+    Columns: ``station_id``, ``cells`` (distinct hour-weekday cells with a row),
+    ``sampled_cells`` (of those, with samples), ``coverage`` (sampled_cells / 168),
+    ``total_samples``, ``oldest_update`` and ``newest_update``.  Stations without any
+    cell show zeros and null times.  Statistics are aggregated per station before the
+    join, so the join sees one row per station.
+    """
+    key = F.struct("hour_of_day", "day_of_week")
+    per_station = stats.groupBy("station_id").agg(
+        F.count_distinct(key).alias("cells"),
+        F.count_distinct(F.when(F.col("sample_count") > 0, key)).alias("sampled_cells"),
+        F.sum("sample_count").alias("total_samples"),
+        F.min("last_updated").alias("oldest_update"),
+        F.max("last_updated").alias("newest_update"),
+    )
+    return stations.select("station_id").join(per_station, "station_id", "left").select(
+        "station_id",
+        F.coalesce("cells", F.lit(0)).cast("long").alias("cells"),
+        F.coalesce("sampled_cells", F.lit(0)).cast("long").alias("sampled_cells"),
+        (F.coalesce("sampled_cells", F.lit(0)) / F.lit(168.0)).alias("coverage"),
+        F.coalesce("total_samples", F.lit(0)).cast("long").alias("total_samples"),
+        "oldest_update", "newest_update",
+    )
+
+
+# Reference SQL (DuckDB) of the coverage report.
+SLOT_COVERAGE_SQL = """
+WITH c AS (SELECT station_id, COUNT(DISTINCT (hour_of_day, day_of_week)) AS cells,
+                  COUNT(DISTINCT (hour_of_day, day_of_week)) FILTER (WHERE sample_count > 0) AS sampled_cells,
+                  SUM(sample_count) AS total_samples, MIN(last_updated) AS oldest_update,
+                  MAX(last_updated) AS newest_update
+           FROM availability_stats GROUP BY station_id)
+SELECT s.station_id, COALESCE(c.cells, 0)::BIGINT AS cells, COALESCE(c.sampled_cells, 0)::BIGINT AS sampled_cells,
+       COALESCE(c.sampled_cells, 0) / 168.0 AS coverage, COALESCE(c.total_samples, 0)::BIGINT AS total_samples,
+       c.oldest_update, c.newest_update
+FROM bike_stations s LEFT JOIN c ON c.station_id = s.station_id
+"""
