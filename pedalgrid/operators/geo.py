@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalgrid.functions import great_circle_km, printf_round
-from pedalgrid.operators.stations import STATION_CURRENT_SQL, CURRENT_COLUMNS, newest_report, station_current
-from pedalgrid.settings import DEFAULT_SETTINGS, Settings
+from pedalgrid.operators.stations import CURRENT_COLUMNS, STATION_CURRENT_SQL, newest_report, station_current
+from pedalgrid.settings import DEFAULT_SETTINGS
 
 KM_PER_DEGREE = 2 * math.pi * DEFAULT_SETTINGS.earth_radius_km / 360.0
 # Grid cell edge in degrees of latitude: about 1.1 km.

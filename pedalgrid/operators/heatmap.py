@@ -23,7 +23,7 @@ from pedalgrid.sql.fragments import band as _b, emoji as _e, fmt as _f, label as
 CELL_COLUMNS = ["avg_available", "avg_ratio", "status", "status_label", "status_emoji", "sample_count"]
 
 
-def _finish(df: DataFrame, missing_status: str, settings: Settings) -> DataFrame:
+def classify_cells(df: DataFrame, missing_status: str, settings: Settings) -> DataFrame:
     """Round and classify joined cells; rows whose ``ratio`` is null have no cell."""
     present = F.col("ratio").isNotNull()
     status = F.when(present, classify(F.col("ratio"), settings)).otherwise(F.lit(missing_status))
@@ -37,7 +37,7 @@ def _finish(df: DataFrame, missing_status: str, settings: Settings) -> DataFrame
     )
 
 
-def _day_cells(stats: DataFrame) -> DataFrame:
+def day_cells(stats: DataFrame) -> DataFrame:
     """Stored cells as unrounded ratio and bikes."""
     return stats.select(
         "station_id", "hour_of_day", "day_of_week",
@@ -47,7 +47,7 @@ def _day_cells(stats: DataFrame) -> DataFrame:
     )
 
 
-def _all_weekday_cells(stats: DataFrame, keys: list[str]) -> DataFrame:
+def all_weekday_cells(stats: DataFrame, keys: list[str]) -> DataFrame:
     """Cells averaged over weekdays, each weekday weighted equally.
 
     ``avg`` of a decimal(7,2) is a decimal(11,6) rounded once, half away from zero;
@@ -73,16 +73,16 @@ def hourly_heatmap_day(stations: DataFrame, stats: DataFrame, day_of_week: int,
     """24 cells per station for one weekday (Monday 0); gaps are ``unknown``."""
     if not 0 <= day_of_week <= 6:
         raise ValueError("day_of_week must be 0-6")
-    cells = _day_cells(stats.where(F.col("day_of_week") == day_of_week)).withColumnRenamed("hour_of_day", "hour")
+    cells = day_cells(stats.where(F.col("day_of_week") == day_of_week)).withColumnRenamed("hour_of_day", "hour")
     grid = _hour_grid(stations).join(cells.drop("day_of_week"), ["station_id", "hour"], "left")
-    return _finish(grid, "unknown", settings).select(*GRID_COLUMNS)
+    return classify_cells(grid, "unknown", settings).select(*GRID_COLUMNS)
 
 
 def hourly_heatmap(stations: DataFrame, stats: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """24 cells per station averaged over all weekdays; gaps are ``unknown``."""
-    cells = _all_weekday_cells(stats, ["station_id", "hour_of_day"]).withColumnRenamed("hour_of_day", "hour")
+    cells = all_weekday_cells(stats, ["station_id", "hour_of_day"]).withColumnRenamed("hour_of_day", "hour")
     grid = _hour_grid(stations).join(cells, ["station_id", "hour"], "left")
-    return _finish(grid, "unknown", settings).select(*GRID_COLUMNS)
+    return classify_cells(grid, "unknown", settings).select(*GRID_COLUMNS)
 
 
 def weekly_heatmap(stations: DataFrame, stats: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -92,9 +92,9 @@ def weekly_heatmap(stations: DataFrame, stats: DataFrame, settings: Settings = D
         "station_id",
         F.explode(F.sequence(F.lit(0), F.lit(6))).alias("day_of_week"),
     ).select("station_id", "day_of_week", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    cells = _day_cells(stats).withColumnRenamed("hour_of_day", "hour")
+    cells = day_cells(stats).withColumnRenamed("hour_of_day", "hour")
     joined = grid.join(cells, ["station_id", "day_of_week", "hour"], "left")
-    return _finish(joined, "unknown", settings).select(
+    return classify_cells(joined, "unknown", settings).select(
         "station_id", "day_of_week",
         F.element_at(names, F.col("day_of_week") + 1).alias("day_name"),
         "hour", *CELL_COLUMNS, "last_updated",
@@ -126,10 +126,10 @@ def city_heatmap_day(stations: DataFrame, stats: DataFrame, hour: int, day_of_we
     """One slot for the first ``limit`` located stations by name; no cell shows ``critical``."""
     if not 0 <= hour <= 23 or not 0 <= day_of_week <= 6:
         raise ValueError("hour must be 0-23 and day_of_week 0-6")
-    cells = _day_cells(stats.where((F.col("hour_of_day") == hour) & (F.col("day_of_week") == day_of_week)))
+    cells = day_cells(stats.where((F.col("hour_of_day") == hour) & (F.col("day_of_week") == day_of_week)))
     joined = _top_located(stations, limit).join(
         cells.select("station_id", "ratio", "available", "sample_count"), "station_id", "left")
-    return _finish(joined, "critical", settings).select(*CITY_COLUMNS).orderBy("station_name", "station_id")
+    return classify_cells(joined, "critical", settings).select(*CITY_COLUMNS).orderBy("station_name", "station_id")
 
 
 def city_heatmap(stations: DataFrame, stats: DataFrame, hour: int, limit: int = 100,
@@ -137,10 +137,10 @@ def city_heatmap(stations: DataFrame, stats: DataFrame, hour: int, limit: int =
     """One hour across all weekdays for the first ``limit`` located stations by name."""
     if not 0 <= hour <= 23:
         raise ValueError("hour must be 0-23")
-    cells = _all_weekday_cells(stats.where(F.col("hour_of_day") == hour), ["station_id"])
+    cells = all_weekday_cells(stats.where(F.col("hour_of_day") == hour), ["station_id"])
     joined = _top_located(stations, limit).join(
         cells.select("station_id", "ratio", "available", "sample_count"), "station_id", "left")
-    return _finish(joined, "critical", settings).select(*CITY_COLUMNS).orderBy("station_name", "station_id")
+    return classify_cells(joined, "critical", settings).select(*CITY_COLUMNS).orderBy("station_name", "station_id")
 
 
 def cell_struct() -> Column:
@@ -201,7 +201,7 @@ _CELL_SELECT = f"""
   {_e(_b('c.ratio', 'unknown'))} AS status_emoji,
   COALESCE(c.sample_count, 0)::BIGINT AS sample_count"""
 
-_ALL_WEEKDAY_CELLS = """
+ALL_WEEKDAY_CELLS_SQL = """
   SELECT station_id, hour_of_day,
     ((2 * SUM((avg_availability * 100)::BIGINT) * 10000 + COUNT(*)) // (2 * COUNT(*)))::DOUBLE / 1e6 / 100
       AS ratio,
@@ -221,7 +221,7 @@ LEFT JOIN c ON c.station_id = s.station_id AND c.hour = h.hour
 """
 
 HOURLY_HEATMAP_SQL = f"""
-WITH c AS ({_ALL_WEEKDAY_CELLS})
+WITH c AS ({ALL_WEEKDAY_CELLS_SQL})
 SELECT s.station_id, h.hour::INT AS hour, {_CELL_SELECT}, c.last_updated
 FROM bike_stations s CROSS JOIN range(24) h(hour)
 LEFT JOIN c ON c.station_id = s.station_id AND c.hour_of_day = h.hour
@@ -264,7 +264,7 @@ FROM t LEFT JOIN c ON c.station_id = t.station_id
 
 CITY_HEATMAP_SQL = f"""
 WITH t AS ({_TOP_STATIONS}),
-c AS (SELECT * FROM ({_ALL_WEEKDAY_CELLS}) WHERE hour_of_day = 8)
+c AS (SELECT * FROM ({ALL_WEEKDAY_CELLS_SQL}) WHERE hour_of_day = 8)
 SELECT t.station_id, t.station_name, t.lat, t.lng, t.capacity, {_CITY_CELL}
 FROM t LEFT JOIN c ON c.station_id = t.station_id
 """
