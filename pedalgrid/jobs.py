@@ -460,3 +460,8 @@ def feed_lateness(spark: SparkSession, d: str) -> DataFrame:
 def slot_coverage(spark: SparkSession, d: str) -> DataFrame:
     """How much of each station's weekly grid has statistics, and how fresh they are."""
     return quality.slot_coverage(_t(spark, d, "bike_stations"), _t(spark, d, "availability_stats"))
+
+
+def station_presence(spark: SparkSession, d: str) -> DataFrame:
+    """Which stations the feed and the dimension know, and how steadily the feed reports them."""
+    return quality.station_presence(_t(spark, d, "bike_stations"), _clean_with_time(spark, d))

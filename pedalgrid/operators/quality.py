@@ -8,7 +8,7 @@ the station key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RULES = [
@@ -137,3 +137,42 @@ SELECT s.station_id, COALESCE(c.cells, 0)::BIGINT AS cells, COALESCE(c.sampled_c
        c.oldest_update, c.newest_update
 FROM bike_stations s LEFT JOIN c ON c.station_id = s.station_id
 """
+
+
+def station_presence(stations: DataFrame, clean: DataFrame) -> DataFrame:
+    """Every station id of the dimension or of the accepted feed records, with where it
+    appears: ``in_dimension``, ``polls_seen`` (distinct polls with an accepted record of
+    it), ``polls_total`` (polls with any accepted record), ``first_seen`` and
+    ``last_seen`` (poll times), and ``missing_polls`` (polls between its first and last
+    appearance without it).  Retired stations show ``polls_seen`` 0; new ones are not in
+    the dimension.  ``clean`` is feed_clean output carrying ``polled_at``.
+    """
+    polls = clean.select("poll_id", "polled_at").distinct()
+    seen = clean.groupBy("station_id").agg(
+        F.count_distinct("poll_id").alias("polls_seen"),
+        F.min("polled_at").alias("first_seen"),
+        F.max("polled_at").alias("last_seen"),
+    )
+    # Polls inside each station's span, from running poll counts per poll time: the
+    # count up to its last time minus the count before its first time (two equi-joins on
+    # a table with one row per poll time).
+    per_time = polls.groupBy("polled_at").agg(F.count(F.lit(1)).alias("n"))
+    running = Window.orderBy("polled_at").rowsBetween(Window.unboundedPreceding, 0)
+    counts = per_time.withColumn("upto", F.sum("n").over(running)).withColumn("before", F.col("upto") - F.col("n"))
+    span = (
+        seen.join(counts.select(F.col("polled_at").alias("first_seen"), "before"), "first_seen")
+        .join(counts.select(F.col("polled_at").alias("last_seen"), "upto"), "last_seen")
+        .select("station_id", (F.col("upto") - F.col("before")).alias("polls_in_span"))
+    )
+    total = polls.agg(F.count(F.lit(1)).alias("polls_total"))
+    ids = stations.select("station_id", F.lit(True).alias("in_dimension")).join(
+        seen, "station_id", "full_outer")
+    return ids.join(span, "station_id", "left").crossJoin(F.broadcast(total)).select(
+        "station_id",
+        F.coalesce("in_dimension", F.lit(False)).alias("in_dimension"),
+        F.coalesce("polls_seen", F.lit(0)).cast("long").alias("polls_seen"),
+        F.col("polls_total").cast("long"),
+        "first_seen", "last_seen",
+        (F.coalesce("polls_in_span", F.lit(0)) - F.coalesce("polls_seen", F.lit(0))).cast("long")
+        .alias("missing_polls"),
+    )
