@@ -14,10 +14,19 @@ def weekday(ts: Column) -> Column:
 
 
 def floor_minutes(ts: Column, minutes: int) -> Column:
-    """Floor a timestamp_ntz to a multiple of ``minutes`` within its hour."""
-    hour_start = F.date_trunc("hour", ts).cast("timestamp_ntz")
+    """Floor a timestamp_ntz to a multiple of ``minutes`` within its hour.
+
+    Built from the wall-clock fields, so no session time zone is involved (truncating
+    through a zoned timestamp would move times that fall in a daylight-saving gap).
+    """
     m = F.minute(ts)
-    return F.timestamp_add("MINUTE", m - F.pmod(m, F.lit(minutes)), hour_start)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                m - F.pmod(m, F.lit(minutes)), F.lit(0))
+
+
+def floor_hour(ts: Column) -> Column:
+    """The start of a timestamp_ntz's hour (wall clock, no time zone)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def floor_dt(t: datetime, minutes: int) -> datetime:

@@ -18,9 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalgrid.functions.timeparts import floor_hour
+
 
 def _hour(ts):
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    return floor_hour(ts)
 
 
 def latest_at_or_before(probes: DataFrame, history: DataFrame, key: str = "request_id",
