@@ -12,9 +12,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalgrid.functions import advice_percent, band_label
+from pedalgrid.functions import (
+    advice_percent, band_emoji, band_label, classify, ntz, printf_round, safe_ratio,
+)
 from pedalgrid.operators.heatmap import heatmap_document
-from pedalgrid.operators.stations import realtime_availability
 from pedalgrid.settings import DEFAULT_SETTINGS, Settings
 from pedalgrid.operators.heatmap import HOURLY_HEATMAP_SQL
 from pedalgrid.operators.stations import REALTIME_AVAILABILITY_SQL
@@ -76,17 +77,44 @@ def live_advice(current: Column, usual: Column, lists: dict[str, Column]) -> tup
     return advice, hours
 
 
+def station_state(stations: DataFrame, history: DataFrame, stats: DataFrame, as_of: datetime,
+                  settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """One row per station with everything the live views need, from one scan of each
+    table: station columns, the newest report, the realtime band and the 24-cell
+    all-weekday heatmap (``cells``, ``heat_updated``).  Views built on it are plain
+    projections, so history and statistics are read once however many parts they show.
+    """
+    from pedalgrid.operators.stations import newest_report
+
+    docs = heatmap_document(stations, stats, settings=settings).select(
+        "station_id", F.col("hourly_availability").alias("cells"), F.col("last_updated").alias("heat_updated"))
+    unrounded = safe_ratio(F.col("bikes_available"), F.col("capacity"))
+    return (
+        stations.join(newest_report(history), "station_id", "left")
+        .join(docs, "station_id", "left")
+        .select(
+            "station_id", "station_name",
+            F.col("latitude").cast("double").alias("lat"),
+            F.col("longitude").cast("double").alias("lng"),
+            F.col("rack_total_count").alias("capacity"),
+            F.coalesce("parking_bike_count", F.lit(0)).alias("bikes_available"),
+            F.col("recorded_at").alias("last_report"),
+            "cells", "heat_updated",
+        )
+        .withColumn("unrounded", unrounded)
+        .withColumn("current_status", classify(F.col("unrounded"), settings))
+        .withColumn("rt_ratio", printf_round(F.col("unrounded"), 3))
+        .withColumn("usual_status", usual_status(F.col("cells"), F.lit(as_of.hour)))
+    )
+
+
 def recommend_live(stations: DataFrame, history: DataFrame, stats: DataFrame, as_of: datetime,
                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Advice for every station at ``as_of``: rent now, hurry, try later, and when."""
-    docs = heatmap_document(stations, stats, settings=settings)
-    rt = realtime_availability(stations, history, as_of, settings).select(
-        "station_id", F.col("status").alias("current_status"), F.col("ratio").alias("rt_ratio"))
-    lists = hour_lists(F.col("hourly_availability"), settings)
-    joined = docs.join(rt, "station_id", "left").withColumn(
-        "usual_status", usual_status(F.col("hourly_availability"), F.lit(as_of.hour)))
+    state = station_state(stations, history, stats, as_of, settings)
+    lists = hour_lists(F.col("cells"), settings)
     advice, hours = live_advice(F.col("current_status"), F.col("usual_status"), lists)
-    return joined.select(
+    return state.select(
         "station_id", "station_name", "current_status",
         band_label(F.col("current_status")).alias("current_status_label"),
         "usual_status",
@@ -132,31 +160,27 @@ def station_full(stations: DataFrame, history: DataFrame, stats: DataFrame, as_o
                  settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One nested document per station: details, realtime state, heatmap and advice.
 
-    All parts are lazy plans over the same inputs joined on ``station_id``; Spark
-    reuses the shared exchanges (newest reports, heatmap cells) instead of
-    recomputing them per part.
+    Every part is a projection of :func:`station_state`, so the document costs one scan
+    of each table and no self-joins.
     """
-    from pedalgrid.operators.stations import station_snapshot
-
-    info = station_snapshot(stations, history).select(
-        "station_id",
-        F.struct("station_id", "station_name", "lat", "lng", "capacity", "current_bikes", "last_updated")
-        .alias("station_info"),
-    )
-    rt = realtime_availability(stations, history, as_of, settings).select(
+    state = station_state(stations, history, stats, as_of, settings)
+    lists = hour_lists(F.col("cells"), settings)
+    advice, _hours = live_advice(F.col("current_status"), F.col("usual_status"), lists)
+    return state.select(
         "station_id",
-        F.struct("bikes_available", "capacity", "ratio", "status", "status_label", "status_emoji", "timestamp")
-        .alias("realtime"),
-    )
-    docs = heatmap_document(stations, stats, settings=settings).select(
-        "station_id", F.struct("hourly_availability", "last_updated").alias("heatmap"))
-    advice = recommend_live(stations, history, stats, as_of, settings).select(
-        "station_id", F.col("advice").alias("recommendation"))
-    return (
-        info.join(rt, "station_id", "left")
-        .join(docs, "station_id", "left")
-        .join(advice, "station_id", "left")
-        .select("station_id", "station_info", "realtime", "heatmap", "recommendation")
+        F.struct(
+            "station_id", "station_name", "lat", "lng", "capacity",
+            F.col("bikes_available").alias("current_bikes"), F.col("last_report").alias("last_updated"),
+        ).alias("station_info"),
+        F.struct(
+            "bikes_available", "capacity", F.col("rt_ratio").alias("ratio"), F.col("current_status").alias("status"),
+            band_label(F.col("current_status")).alias("status_label"),
+            band_emoji(F.col("current_status")).alias("status_emoji"),
+            F.coalesce("last_report", ntz(as_of)).alias("timestamp"),
+        ).alias("realtime"),
+        F.struct(F.col("cells").alias("hourly_availability"), F.col("heat_updated").alias("last_updated"))
+        .alias("heatmap"),
+        advice.alias("recommendation"),
     )
 
 
