@@ -81,9 +81,20 @@ def nearby_join(points: DataFrame, stations: DataFrame, history: DataFrame) -> D
     p = points.where(F.col("lat").isNotNull() & F.col("lng").isNotNull() & (F.col("radius_km") >= 0))
     dlat = _lat_pad(F.col("radius_km"))
     dlng = _lng_pad(F.col("lat"), F.col("radius_km"))
+    # Cells outside the stations' own extent hold no station: clamping each point's
+    # range to it keeps a huge radius from exploding into empty cells.
+    ext = cells.agg(F.min("cy"), F.max("cy"), F.min("cx"), F.max("cx")).first()
+    if ext[0] is None:
+        return points.sparkSession.createDataFrame(
+            [], "request_id long, rank int, station_id string, distance_m long, current_bikes int")
+
+    def span(lo: Column, hi: Column, lo_bound: int, hi_bound: int) -> Column:
+        a, b = F.greatest(lo, F.lit(lo_bound)), F.least(hi, F.lit(hi_bound))
+        return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<bigint>"))
+
     reach = (
-        p.withColumn("cy", F.explode(F.sequence(_cell(F.col("lat") - dlat), _cell(F.col("lat") + dlat))))
-        .withColumn("cx", F.explode(F.sequence(_cell(F.col("lng") - dlng), _cell(F.col("lng") + dlng))))
+        p.withColumn("cy", F.explode(span(_cell(F.col("lat") - dlat), _cell(F.col("lat") + dlat), ext[0], ext[1])))
+        .withColumn("cx", F.explode(span(_cell(F.col("lng") - dlng), _cell(F.col("lng") + dlng), ext[2], ext[3])))
     )
     d = great_circle_km(F.col("lat"), F.col("lng"), F.col("s_lat"), F.col("s_lng"))
     hits = reach.join(cells, ["cy", "cx"]).withColumn("d", d).where(F.col("d") <= F.col("radius_km"))

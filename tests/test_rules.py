@@ -132,6 +132,9 @@ def test_nearby_point_on_station_first(spark):
                                 "request_id long, lat double, lng double, radius_km double, k int")
     got = [(r["request_id"], r["rank"], r["station_id"]) for r in geo.nearby_join(pts, st_, h).orderBy("rank").collect()]
     assert got == [(1, 1, "A"), (1, 2, "B"), (1, 3, "C")]
+    # A very large radius meets every station without exploding into empty cells.
+    far = spark.createDataFrame([(3, 0.0, 0.0, 20000.0, 2)], "request_id long, lat double, lng double, radius_km double, k int")
+    assert geo.nearby_join(far, st_, h).count() == 2
 
 
 def test_hour_lists_and_advice(spark):
