@@ -82,26 +82,20 @@ def test_recommend_requests_match_single_station_advice(spark, d):
     for r in req:
         one = stations.where(F.col("station_id") == r["station_id"])
         past = history.where((F.col("station_id") == r["station_id"]) & (F.col("recorded_at") <= r["requested_at"]))
-        if r["day_of_week"] is None:
-            live = recommend.recommend_live(one, past, stats, r["requested_at"]).first()
-        else:
+        if r["day_of_week"] is not None:
+            # With a weekday the usual band comes from that weekday's cells.
             cells = heatmap.heatmap_document(one, stats, r["day_of_week"]).first()["hourly_availability"]
-            lists = {k: v for k, v in zip(
-                ["recommended", "avoid"],
-                [[c["hour"] for c in cells if c["sample_count"] > 0 and c["status"] == "high"],
-                 [c["hour"] for c in cells if c["sample_count"] > 0 and c["status"] in ("low", "critical")]])}
             usual_cell = cells[r["requested_at"].hour]
             usual = usual_cell["status"] if usual_cell["sample_count"] > 0 else None
             assert batch[r["request_id"]]["usual_status"] == usual
-            assert lists is not None
             continue
+        live = recommend.recommend_live(one, past, stats, r["requested_at"]).first()
         got = batch[r["request_id"]]
         assert (got["current_status"], got["usual_status"], got["advice"], got["percent"], list(got["hours"])) == (
             live["current_status"], live["usual_status"], live["advice"], live["percent"], list(live["hours"]))
 
 
 def test_full_requests_agree_with_recommend_requests(spark, d):
-    advice = {r["request_id"]: r["advice"] for r in jobs.recommend_requests_batch(spark, d).collect()}
     full = jobs.full_requests_batch(spark, d)
     rows = full.collect()
     assert rows
@@ -115,4 +109,3 @@ def test_full_requests_agree_with_recommend_requests(spark, d):
         as_recommend, read_table(spark, d, "bike_stations"), read_table(spark, d, "status_history"),
         read_table(spark, d, "availability_stats")).collect()}
     assert {r["request_id"]: r["advice"] for r in rows} == again
-    assert advice is not None
