@@ -174,3 +174,26 @@ def test_published_values_keep_nulls_and_microseconds(spark):
     value = json.loads(message_records(df).first()["value"])
     assert value["station_id"] is None and value["lat"] is None and value["lng"] == 1.5
     assert re.fullmatch(r"2026-03-12T00:00:31\.000000", value["timestamp"])
+
+
+def test_message_stream_replayed_batch(spark):
+    import os
+
+    d = f"{data_root()}/sf0.01"
+    want = sorted((k[0], k[1], v[0], v[1], v[2], v[3]) for k, v in _accepted(reference_messages(spark, d)).items())
+    files = _landing(spark, d, 3)
+    landing = tempfile.mkdtemp(prefix="pedalgrid-topic-")
+    for i, f in enumerate(files):
+        shutil.copy(f, f"{landing}/{i:03d}.parquet")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="pedalgrid-store-"))
+    ckpt = f"{store.root}/_checkpoint"
+    MessageHistoryStream(spark, landing, store, ckpt, max_files_per_trigger=1).run_until_idle()
+    # Made up for the test: the last batch "crashed" before committing, so it runs again.
+    last = max(glob.glob(f"{ckpt}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    os.remove(last)
+    crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    job = MessageHistoryStream(spark, landing, store, ckpt, max_files_per_trigger=1)
+    job.run_until_idle()
+    assert sorted(tuple(r) for r in job.history_rows().collect()) == want
