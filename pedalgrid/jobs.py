@@ -33,10 +33,12 @@ def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
 # -- per-row measures ------------------------------------------------------------
 
 def availability_rate(spark: SparkSession, d: str) -> DataFrame:
+    """Stored availability rate (percent, 2 places) and unscaled ratio of every report."""
     return history.availability_rate(_t(spark, d, "status_history"))
 
 
 def display_percent(spark: SparkSession, d: str) -> DataFrame:
+    """Display percent, bar percent capped at 100 and over-capacity flag of every report."""
     return history.display_percent(_t(spark, d, "status_history"))
 
 
@@ -54,46 +56,56 @@ def status_classify(spark: SparkSession, d: str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, d: str) -> DataFrame:
+    """The stored history table read with its declared types, unchanged."""
     return read_table(spark, d, "status_history")
 
 
 # -- stations --------------------------------------------------------------------
 
 def station_current(spark: SparkSession, d: str) -> DataFrame:
+    """Every station with its newest report; reports tied at the newest time all stay."""
     return stations.station_current(_t(spark, d, "bike_stations"), _t(spark, d, "status_history"))
 
 
 def station_map(spark: SparkSession, d: str) -> DataFrame:
+    """Every located station with capacity and newest bike count, for the map."""
     return stations.station_map(_t(spark, d, "bike_stations"), _t(spark, d, "status_history"))
 
 
 def map_markers(spark: SparkSession, d: str) -> DataFrame:
+    """Map stations coloured by their current band, with display percent."""
     return stations.map_markers(_t(spark, d, "bike_stations"), _t(spark, d, "status_history"))
 
 
 def latest_status(spark: SparkSession, d: str) -> DataFrame:
+    """Exactly one newest report per station (nulls without history), ordered by name."""
     return stations.latest_status(_t(spark, d, "bike_stations"), _t(spark, d, "status_history"))
 
 
 def station_page(spark: SparkSession, d: str, limit: int = 100, offset: int = 0) -> DataFrame:
+    """One page of the station list by name, with the total station count."""
     return stations.station_page(_t(spark, d, "bike_stations"), _t(spark, d, "status_history"), limit, offset)
 
 
 def realtime_availability(spark: SparkSession, d: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """Current bikes, ratio to capacity and band of every station at ``as_of``."""
     return stations.realtime_availability(_t(spark, d, "bike_stations"), _t(spark, d, "status_history"), as_of)
 
 
 def station_history(spark: SparkSession, d: str, as_of: datetime = REPORT_TIME, hours: int = 24,
                     limit: int = 500) -> DataFrame:
+    """Each station's reports of the last ``hours``, newest ``limit`` per station."""
     return history.station_history(_t(spark, d, "status_history"), as_of, hours, limit)
 
 
 def station_search(spark: SparkSession, d: str, text: str = "역1번", limit: int = 50) -> DataFrame:
+    """Stations whose name contains ``text`` (spaces and case ignored), by name."""
     return search.station_search(_t(spark, d, "bike_stations"), _t(spark, d, "status_history"), text, limit)
 
 
 def nearby_stations(spark: SparkSession, d: str, lat: float = CITY_CENTRE[0], lng: float = CITY_CENTRE[1],
                     radius_km: float = 1.0, limit: int = 20) -> DataFrame:
+    """Stations within ``radius_km`` of a point, nearest first, with distances."""
     return geo.nearby_stations(_t(spark, d, "bike_stations"), _t(spark, d, "status_history"), lat, lng,
                                radius_km, limit)
 
@@ -101,60 +113,73 @@ def nearby_stations(spark: SparkSession, d: str, lat: float = CITY_CENTRE[0], ln
 # -- heatmaps ----------------------------------------------------------------------
 
 def hourly_heatmap_day(spark: SparkSession, d: str, day_of_week: int = 2) -> DataFrame:
+    """24 hourly cells per station for one weekday; gaps are unknown."""
     return heatmap.hourly_heatmap_day(_t(spark, d, "bike_stations"), _t(spark, d, "availability_stats"),
                                       day_of_week)
 
 
 def hourly_heatmap(spark: SparkSession, d: str) -> DataFrame:
+    """24 hourly cells per station averaged over all weekdays; gaps are unknown."""
     return heatmap.hourly_heatmap(_t(spark, d, "bike_stations"), _t(spark, d, "availability_stats"))
 
 
 def weekly_heatmap(spark: SparkSession, d: str) -> DataFrame:
+    """A dense 7 x 24 grid of cells per station, Monday first."""
     return heatmap.weekly_heatmap(_t(spark, d, "bike_stations"), _t(spark, d, "availability_stats"))
 
 
 def city_heatmap_day(spark: SparkSession, d: str, hour: int = 8, day_of_week: int = 2,
                      limit: int = 100) -> DataFrame:
+    """One hour of one weekday for the first ``limit`` located stations by name."""
     return heatmap.city_heatmap_day(_t(spark, d, "bike_stations"), _t(spark, d, "availability_stats"), hour,
                                     day_of_week, limit)
 
 
 def city_heatmap(spark: SparkSession, d: str, hour: int = 8, limit: int = 100) -> DataFrame:
+    """One hour across all weekdays for the first ``limit`` located stations by name."""
     return heatmap.city_heatmap(_t(spark, d, "bike_stations"), _t(spark, d, "availability_stats"), hour, limit)
 
 
 def heatmap_document(spark: SparkSession, d: str) -> DataFrame:
+    """One document per station nesting its 24 all-weekday cells."""
     return heatmap.heatmap_document(_t(spark, d, "bike_stations"), _t(spark, d, "availability_stats"))
 
 
 def weekly_document(spark: SparkSession, d: str) -> DataFrame:
+    """One document per station: weekday to its 24 hourly cells."""
     return heatmap.weekly_document(_t(spark, d, "bike_stations"), _t(spark, d, "availability_stats"))
 
 
 def network_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Per slot: mean availability over stations, station count and samples."""
     return stats.network_profile(_t(spark, d, "availability_stats"))
 
 
 def network_profile_approx(spark: SparkSession, d: str) -> DataFrame:
+    """network_profile with a HyperLogLog station count, for very large networks."""
     return stats.network_profile_approx(_t(spark, d, "availability_stats"))
 
 
 # -- advice ------------------------------------------------------------------------
 
 def best_avoid_hours(spark: SparkSession, d: str) -> DataFrame:
+    """Per station: hours to rent, hours to avoid and up to three daytime suggestions."""
     return recommend.best_avoid_hours(_t(spark, d, "bike_stations"), _t(spark, d, "availability_stats"))
 
 
 def recommend_live(spark: SparkSession, d: str, as_of: datetime = LAST_SLOT) -> DataFrame:
+    """Live advice per station comparing the current band with the usual one."""
     return recommend.recommend_live(_t(spark, d, "bike_stations"), _t(spark, d, "status_history"),
                                     _t(spark, d, "availability_stats"), as_of)
 
 
 def recommend_typical(spark: SparkSession, d: str, as_of: datetime = LAST_SLOT) -> DataFrame:
+    """Advice per station from its usual band at ``as_of``'s hour alone."""
     return recommend.recommend_typical(_t(spark, d, "bike_stations"), _t(spark, d, "availability_stats"), as_of)
 
 
 def station_full(spark: SparkSession, d: str, as_of: datetime = LAST_SLOT) -> DataFrame:
+    """One nested document per station: details, realtime state, heatmap and advice."""
     return recommend.station_full(_t(spark, d, "bike_stations"), _t(spark, d, "status_history"),
                                   _t(spark, d, "availability_stats"), as_of)
 
@@ -162,43 +187,52 @@ def station_full(spark: SparkSession, d: str, as_of: datetime = LAST_SLOT) -> Da
 # -- statistics --------------------------------------------------------------------
 
 def slot_stats(spark: SparkSession, d: str, as_of: datetime = LAST_SLOT) -> DataFrame:
+    """Statistics cells of the slot containing ``as_of`` from the last week of history."""
     return stats.slot_stats(_t(spark, d, "status_history"), as_of)
 
 
 def stats_rebuild(spark: SparkSession, d: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """Statistics cells of every known station from all history."""
     return stats.stats_rebuild(_t(spark, d, "status_history"), _t(spark, d, "bike_stations"), as_of)
 
 
 # -- quality -----------------------------------------------------------------------
 
 def station_validate(spark: SparkSession, d: str) -> DataFrame:
+    """Strict validity of each stored station, with the first failing rule."""
     return cleaning.station_validate(_t(spark, d, "bike_stations"))
 
 
 def constraint_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Violations of the declared keys, references, lengths and ranges of the tables."""
     return quality.constraint_audit(_t(spark, d, "bike_stations"), _t(spark, d, "status_history"),
                                     _t(spark, d, "availability_stats"))
 
 
 def history_repeat_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Station reports stored more than once for the same time."""
     return history.history_repeat_audit(_t(spark, d, "status_history"))
 
 
 # -- feed --------------------------------------------------------------------------
 
 def feed_page_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Outcome and acceptance of every landed feed page."""
     return feed.feed_page_audit(_t(spark, d, "feed_pages"))
 
 
 def feed_flatten(spark: SparkSession, d: str) -> DataFrame:
+    """One raw record per row element of every landed page, values as sent."""
     return feed.feed_flatten(_t(spark, d, "feed_pages"))
 
 
 def feed_clean(spark: SparkSession, d: str) -> DataFrame:
+    """Typed, cleaned records of accepted pages."""
     return cleaning.feed_clean(feed.accepted_records(_t(spark, d, "feed_pages")))
 
 
 def bbox_filter(spark: SparkSession, d: str) -> DataFrame:
+    """Records of accepted pages whose position lies inside the service-area box."""
     return cleaning.bbox_filter(feed.accepted_records(_t(spark, d, "feed_pages")))
 
 
@@ -217,51 +251,61 @@ def snapshot_updates(spark: SparkSession, d: str) -> DataFrame:
 
 
 def message_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """Typed rows of landed topic messages, once per message position."""
     return messages.message_ingest(_t(spark, d, "feed_messages"))
 
 
 # -- request replays ---------------------------------------------------------------
 
 def station_lookup(spark: SparkSession, d: str) -> DataFrame:
+    """Each logged single-station request with the station and its newest report."""
     return replay.station_lookup_batch(_t(spark, d, "route_requests"), _t(spark, d, "bike_stations"),
                                        _t(spark, d, "status_history"))
 
 
 def realtime_requests_asof(spark: SparkSession, d: str) -> DataFrame:
+    """Each logged current-status request answered at its own time."""
     return replay.realtime_requests_asof(_t(spark, d, "route_requests"), _t(spark, d, "bike_stations"),
                                          _t(spark, d, "status_history"))
 
 
 def history_requests_batch(spark: SparkSession, d: str) -> DataFrame:
+    """The reports each logged history request would have listed."""
     return replay.history_requests_batch(_t(spark, d, "route_requests"), _t(spark, d, "status_history"))
 
 
 def search_requests_batch(spark: SparkSession, d: str) -> DataFrame:
+    """Ranked name matches of every logged search."""
     return replay.search_requests_batch(_t(spark, d, "route_requests"), _t(spark, d, "bike_stations"),
                                         _t(spark, d, "status_history"))
 
 
 def nearby_join(spark: SparkSession, d: str) -> DataFrame:
+    """Nearest stations within the radius of every logged radius search."""
     return replay.nearby_requests_batch(_t(spark, d, "route_requests"), _t(spark, d, "bike_stations"),
                                         _t(spark, d, "status_history"))
 
 
 def heatmap_requests_batch(spark: SparkSession, d: str) -> DataFrame:
+    """Ranked station cells of every logged city-wide heatmap request."""
     return replay.heatmap_requests_batch(_t(spark, d, "route_requests"), _t(spark, d, "bike_stations"),
                                          _t(spark, d, "availability_stats"))
 
 
 def recommend_requests_batch(spark: SparkSession, d: str) -> DataFrame:
+    """The advice each logged request would have received at its time."""
     return replay.recommend_requests_batch(_t(spark, d, "route_requests"), _t(spark, d, "bike_stations"),
                                            _t(spark, d, "status_history"), _t(spark, d, "availability_stats"))
 
 
 def full_requests_batch(spark: SparkSession, d: str) -> DataFrame:
+    """One full station document per logged request, as of its time."""
     return replay.full_requests_batch(_t(spark, d, "route_requests"), _t(spark, d, "bike_stations"),
                                       _t(spark, d, "status_history"), _t(spark, d, "availability_stats"))
 
 
 def weekly_requests_batch(spark: SparkSession, d: str) -> DataFrame:
+    """The weekly document of the station of every logged weekly request."""
     return replay.weekly_requests_batch(_t(spark, d, "route_requests"), _t(spark, d, "bike_stations"),
                                         _t(spark, d, "availability_stats"))
 
@@ -445,6 +489,7 @@ def realtime_status_stream(spark: SparkSession, d: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, d: str) -> DataFrame:
+    """What applying only the latest landed poll to the tables does, in one row."""
     from pedalgrid.plans.ingest import run_summary as summarise
 
     return summarise(_t(spark, d, "feed_pages"), _t(spark, d, "status_history"), _t(spark, d, "availability_stats"))
