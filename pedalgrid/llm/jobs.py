@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalgrid.llm import compression_rules, labelled, mixing, packed_ids, packing, quality_model, sharding, toxicity
+from pedalgrid.llm import (
+    compression_rules, labelled, mixing, near_duplicates, packed_ids, packing, quality_model, sharding, toxicity,
+)
 from pedalgrid.llm.common import held_out, read
 
 #: Scores from which a document counts as toxic, and as good.
@@ -63,3 +65,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How good every document is, by a model learned from the labels that aren't held out."""
     return _classified(spark, tables_dir, quality_model_of(spark, tables_dir), GOOD)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are near copies of each other, by their pairs of words."""
+    return near_duplicates.near_duplicates(read(spark, tables_dir, "documents"), size=2)

@@ -77,15 +77,18 @@ def _subsequences(codes: np.ndarray) -> Iterator[tuple[float, np.ndarray, np.nda
             yield DECAY ** (pattern[-1] - 3), number >> np.uint32(32 - BITS), codes[:, pattern[-1] : longest] != 0
 
 
-def word_scores(some: Sequence[str], weights: np.ndarray) -> np.ndarray:
-    """Each word's normalised inner product with ``weights``, a value for each subsequence
-    (or a row of values, for several products at once)."""
+def word_scores(some: Sequence[str], weights: np.ndarray, row: np.ndarray | None = None) -> np.ndarray:
+    """Each word's normalised inner product with ``weights``, a value for each subsequence.
+
+    For several products at once, ``weights`` has rows of values, and ``row`` says which of
+    them a subsequence has."""
     scores = np.full((len(some), *weights.shape[1:]), -np.inf)
     step = 4096 if weights.ndim == 1 else 512
     for first in range(0, len(some), step):
         codes, of = _characters(some[first : first + step])
         total, norm = np.zeros((len(codes), *weights.shape[1:])), np.zeros(len(codes))
         for weight, number, real in _subsequences(codes):
+            number = number if row is None else row[number]
             total += weight * np.einsum("wn,wn...->w...", real.astype(np.float32), weights[number])
             norm += weight * weight * real.sum(1)
         np.maximum.at(scores, first + of, (total.T / np.sqrt(np.maximum(norm, 1))).T)
@@ -102,20 +105,20 @@ def _profile(word: str) -> np.ndarray:
     return out / np.sqrt(max(norm, 1))
 
 
-def _landmarks(some: Sequence[str], often: np.ndarray, count: int) -> np.ndarray:
-    """Profiles of up to ``count`` words, each the one that those before it explain least,
-    times the root of how often it occurs (pivots of an incomplete Cholesky factor)."""
-    left, factor, profiles = np.ones(len(some)), np.zeros((len(some), count)), []
+def _landmarks(some: Sequence[str], often: np.ndarray, count: int) -> list[str]:
+    """Up to ``count`` words, each the one that those before it explain least, times the
+    root of how often it occurs (pivots of an incomplete Cholesky factor)."""
+    left, factor, chosen = np.ones(len(some)), np.zeros((len(some), count)), []
     for k in range(min(count, len(some))):
         pivot = int(np.argmax(left * np.sqrt(often)))
         if left[pivot] < 0.05:
             break
-        profiles.append(_profile(some[pivot]))
-        column = word_scores(some, profiles[-1]) - factor[:, :k] @ factor[pivot, :k]
+        chosen.append(some[pivot])
+        column = word_scores(some, _profile(some[pivot])) - factor[:, :k] @ factor[pivot, :k]
         factor[:, k] = column / np.sqrt(max(column[pivot], 1e-6))
         left = np.maximum(left - factor[:, k] ** 2, 0)
         left[pivot] = 0
-    return np.stack(profiles)
+    return chosen
 
 
 def _support_vector_machine(x: np.ndarray, y: np.ndarray, often: np.ndarray, ridge: float) -> np.ndarray:
@@ -159,15 +162,18 @@ class ToxicityModel:
         return sigmoid(self.slope * worst + self.bias).tolist()
 
 
-def train(texts: Sequence[set[str]], toxic: Sequence[int], landmarks: int = 96, rounds: int = 3, ridge: float = 1e-4, seed: int = 0) -> ToxicityModel:
+def train(texts: Iterable[Iterable[str]], toxic: Sequence[int], landmarks: int = 96, rounds: int = 3, ridge: float = 1e-5, seed: int = 0) -> ToxicityModel:
     """Fit a model to texts given as their words.  Without toxic and clean texts all score 0."""
-    some = [(ws, y) for ws, y in zip(texts, toxic, strict=True) if ws]
-    label = np.array([y for _, y in some], bool)
+    number: dict[str, int] = {}
+    members, marked = [], []
+    for some, y in zip(texts, toxic, strict=True):
+        if ids := [number.setdefault(w, len(number)) for w in sorted(some)]:
+            members.append(np.array(ids))
+            marked.append(y)
+    label = np.array(marked, bool)
     if not label.any() or label.all():
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0, -20.0)
-    vocabulary = sorted(set().union(*(ws for ws, _ in some)))
-    number = {w: k for k, w in enumerate(vocabulary)}
-    members = [np.fromiter((number[w] for w in sorted(ws)), np.int64) for ws, _ in some]
+    vocabulary = list(number)
     del number
     start = np.cumsum([0] + [len(m) for m in members[:-1]])
     flat = np.concatenate(members)
@@ -197,21 +203,24 @@ def train(texts: Sequence[set[str]], toxic: Sequence[int], landmarks: int = 96,
         hard = clean[np.argsort(-value[clean])[: 4 * len(witnesses) + 200]]
         others = np.union1d(hard, draw.choice(clean, min(len(clean), 4000), replace=False))
         distinct, often = np.unique(witnesses, return_counts=True)
-        profiles = np.concatenate([
-            _landmarks([vocabulary[k] for k in distinct], often, landmarks * 3 // 4),
-            _landmarks([vocabulary[k] for k in hard], np.ones(len(hard)), landmarks // 4)])
+        marks = (_landmarks([vocabulary[k] for k in distinct], often, landmarks * 3 // 4)
+                 + _landmarks([vocabulary[k] for k in hard], np.ones(len(hard)), landmarks // 4))
+        used = np.unique(np.concatenate([np.flatnonzero(_profile(w)) for w in marks]))
+        row = np.zeros(1 << BITS, np.int32)  # subsequences that no landmark has share an empty row
+        row[used] = np.arange(1, len(used) + 1)
+        profiles = np.stack([np.append(np.float32(0), _profile(w)[used]) for w in marks])
         # Witnesses also count with a character put in, as writers do to get past filters.
         plain = [vocabulary[k] for k in distinct]
         cut = draw.integers(1, [max(2, len(w)) for w in plain])
         broken = [w[:at] + "xjqwk"[at % 5] + w[at:] for w, at in zip(plain, cut, strict=True)]
         rows = plain + broken + [vocabulary[k] for k in others]
         often = np.concatenate([often, often / 5, np.ones(len(others))])
-        alike = word_scores(rows, np.ascontiguousarray(profiles.T))
+        alike = word_scores(rows, np.ascontiguousarray(profiles.T), row)
         size, axes = np.linalg.eigh(profiles @ profiles.T)
         root = axes[:, size > 1e-5] / np.sqrt(size[size > 1e-5])
         x = np.hstack([alike @ root, np.ones((len(rows), 1))])
         machine = _support_vector_machine(x, np.repeat([1.0, -1.0], [2 * len(plain), len(others)]), often, ridge)
-        weights = (root @ machine[:-1] @ profiles).astype(np.float32)
+        weights = (root @ machine[:-1] @ profiles).astype(np.float32)[row]
     top = np.maximum.reduceat(word_scores(vocabulary, weights)[flat], start)
     hidden = word_scores(broken, weights)[: len(top) // 10]
     slope, bias = _calibrated(np.append(top, hidden), np.append(label, np.ones(len(hidden), bool)))
@@ -240,4 +249,4 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Toxi
     names = ["doc_id", "label", "text"]
     got = labelled_sample(docs, labels, sample, by_label=True)
     got = sorted(got.mapInArrow(rows, got.schema).collect(), key=lambda r: (r.doc_id, r.text))
-    return train([set(r.text.split()) for r in got], [r.label for r in got])
+    return train((r.text.split() for r in got), [r.label for r in got])
