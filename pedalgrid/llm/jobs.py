@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalgrid.llm import (
-    compression_rules, labelled, mixing, near_duplicates, packed_ids, packing, quality_model, sharding, toxicity,
+    compression_rules, inner_products, labelled, licenses, mixing, near_duplicates, packed_ids, packing, quality_model, sharding, toxicity,
 )
 from pedalgrid.llm.common import held_out, read
 
@@ -70,3 +70,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other, by their pairs of words."""
     return near_duplicates.near_duplicates(read(spark, tables_dir, "documents"), size=2)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five greatest inner products of every fiftieth vector with all others."""
+    return inner_products.greatest_products(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence that every document announces, if any."""
+    docs = read(spark, tables_dir, "documents")
+    return licenses.find_licenses(docs, licenses.train_licenses(spark, docs))
