@@ -130,3 +130,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         everything = everything.union(more)
     copies = (F.col("base") + F.col("part")).cast("int")
     return everything.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as decided, all columns kept."""
+    plan = (mix_sources(docs, **options).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"))
+            .agg(F.max("copies").alias("_copies")).filter("_copies > 0"))
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_source"))
+    return docs.join(plan, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(docs[c] for c in docs.columns))

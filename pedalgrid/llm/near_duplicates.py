@@ -7,10 +7,12 @@ many on average as keep a pair at the wanted similarity together.  Texts that me
 small node are compared with each other.  Independent trees are repeated until a pair is
 missed by all of them with a negligible chance.  Every link is confirmed on the full sets.
 
-Large groups of similar texts stay together however deep a tree goes.  Their nodes are
-therefore tied to two of their members first; later trees skip nodes whose members are
-already connected, and pairs that are.  So the work follows the number of texts, not the
-square of a group's size, and no node is ever gathered into one task.
+Large groups of similar texts stay together however deep a tree goes.  The members of a
+large node are therefore compared with two of them first; later steps skip nodes whose
+members are all connected, and pairs that are.  Large nodes that still hold several groups
+branch on for as long as that brings new links.
+So the work follows the number of texts, not the square of a group's size, and no large
+node is ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -28,7 +30,9 @@ from pedalgrid.llm.components import components
 from pedalgrid.llm.shingles import TOKENS, mixed, shingle_set, signature, similar
 
 #: Members up to which a node is small.
-SMALL = 12
+SMALL = 24
+#: Bits that mark the ids somebody asks for; 8 MB.
+BITMAP = 1 << 26
 _ID = "doc_id"
 
 
@@ -67,7 +71,9 @@ def branches(signatures: np.ndarray, start: np.ndarray, levels: int, similarity:
 
 
 def _nodes(texts: DataFrame, trees: range, levels: int, similarity: float) -> DataFrame:
-    """node and text: every node that each text reaches in the trees."""
+    """node and text: every node that each text reaches in the trees, from their roots or
+    from the column ``node``."""
+    inner = "node" in texts.columns
     schema = T.StructType([T.StructField("node", T.LongType()), T.StructField("text", texts.schema["text"].dataType)])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,15 +81,52 @@ def _nodes(texts: DataFrame, trees: range, levels: int, similarity: float) -> Da
             found = np.frombuffer(b"".join(batch.column("signature").to_pylist()), "<u2").reshape(-1, TOKENS)
             for tree in trees:
                 root = np.full(len(found), mixed(np.array([tree + 1], np.uint64))[0])
+                if inner:
+                    root = mixed(batch.column("node").to_numpy().view(np.uint64) + root)
                 row, node = branches(found, root, levels, similarity)
                 yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), batch.column("text").take(pa.array(row))], schema.names)
 
-    return texts.select("text", "signature").mapInArrow(rows, schema)
+    return texts.mapInArrow(rows, schema)
+
+
+def _among(rows: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
+    """Rows whose ``key`` may occur in ``pairs``: all that do, and few others.
+
+    Ids are marked in a bitmap of a fixed size, so rows that nobody asks for are dropped
+    where they are read instead of being shuffled for a join.
+    """
+    bit = F.pmod(F.xxhash64(F.col(key)), F.lit(BITMAP))
+    named = pairs.select(F.col("a").alias(key)).union(pairs.select("b")).select(bit.alias("bit"))
+    words = (named.groupBy(F.shiftright("bit", 15).alias("word")).agg(F.bitmap_construct_agg(F.col("bit") % 32768).alias("bits"))).collect()
+    marks = np.zeros(BITMAP // 8, np.uint8)
+    for r in words:
+        marks[r.word * 4096 : (r.word + 1) * 4096] = np.frombuffer(bytes(r.bits), np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(marks)
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(batch.num_columns - 1).to_numpy()
+            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)))
+
+    return rows.withColumn("_bit", bit).mapInArrow(marked, rows.schema)
+
+
+def _likely(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs whose signatures agree about as often as ``similarity`` asks, five deviations less."""
+    least = similarity - 5 * (similarity * (1 - similarity) / TOKENS) ** 0.5
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, TOKENS) for c in ("sign_a", "sign_b"))
+            yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(1) >= least))
+
+    signed = _among(texts.select("text", "signature"), "text", pairs)
+    return (pairs.join(signed.toDF("a", "sign_a"), "a").join(signed.toDF("b", "sign_b"), "b")
+            .mapInArrow(check, pairs.select("a", "b").schema))
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias(_ID)).union(pairs.select("b")).distinct()
     kind = docs.schema[_ID]
 
     def set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,15 +139,18 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
             sides = zip(batch.column("set_a"), batch.column("set_b"), strict=True)
             yield batch.select(["a", "b"]).filter(pa.array([similar(x.as_py(), y.as_py(), percent) for x, y in sides], pa.bool_()))
 
-    # A repeated id stands for one text, whichever row comes first in order.
-    texts = docs.select(_ID, "text").join(wanted, _ID, "left_semi")
+    texts = _among(docs.select(_ID, "text"), _ID, pairs)
     sets = saved(texts.mapInArrow(set_rows, T.StructType([kind, T.StructField("found", T.BinaryType())])), "sets")
     return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .mapInArrow(check, pairs.select("a", "b").schema))
 
 
-def _candidates(nodes: DataFrame, known: DataFrame | None) -> DataFrame:
-    """Pairs (a, b), a > b, of texts that share a node and aren't connected yet."""
+def _crowded(nodes: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Members of nodes that hold texts not connected yet: node, n, text, part, low, high.
+
+    ``part`` is the group a text belongs to so far, ``low`` and ``high`` are the members of
+    the node whose groups come first and last.
+    """
     crowded = nodes.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
     members = nodes.join(crowded, "node")
     if known is None:
@@ -112,14 +158,18 @@ def _candidates(nodes: DataFrame, known: DataFrame | None) -> DataFrame:
     else:
         members = members.join(known.toDF("text", "part"), "text", "left").withColumn("part", F.coalesce("part", "text"))
     members = saved(members, "members")
-    ends = (members.groupBy("node").agg(F.min(F.struct("part", "text")).alias("low"), F.max(F.struct("part", "text")).alias("high"))
-            .filter("low.part != high.part"))
-    mixed_nodes = members.join(ends, "node")
-    tied = mixed_nodes.select("text", "part", F.explode(F.array("low", "high")).alias("end")).filter("part != end.part").select("text", F.col("end.text").alias("other"))
-    small = mixed_nodes.filter(F.col("n") <= SMALL).groupBy("node").agg(F.collect_list(F.struct("text", "part")).alias("all"))
-    paired = (small.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
-              .filter("x.text > y.text and x.part != y.part").select(F.col("x.text").alias("text"), F.col("y.text").alias("other")))
-    return tied.union(paired).select(F.greatest("text", "other").alias("a"), F.least("text", "other").alias("b")).distinct()
+    member = F.struct("part", "text")
+    ends = members.groupBy("node").agg(F.min(member).alias("low"), F.max(member).alias("high")).filter("low.part != high.part")
+    return members.join(ends, "node")
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    """Pairs (text, other) to compare: all of small nodes, two members with the rest in large ones."""
+    tied = (members.filter(F.col("n") > SMALL).select("text", "part", F.explode(F.array("low", "high")).alias("end"))
+            .filter("part != end.part").select("text", F.col("end.text").alias("other")))
+    small = members.filter(F.col("n") <= SMALL).groupBy("node").agg(F.collect_list(F.struct("text", "part")).alias("all"))
+    return tied.union(small.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
+                      .filter("x.text > y.text and x.part != y.part").select(F.col("x.text").alias("text"), F.col("y.text").alias("other")))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: int = 16, levels: int = 6) -> DataFrame:
@@ -137,16 +187,42 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: in
     # Equal sets are one text; its smallest id stands for it.
     texts = saved(sets.filter("n_shingles > 0").groupBy(checksum).agg(
         F.min(_ID).alias("text"), F.count("*").alias("copies"), F.min("signature").alias("signature")), "texts")
+    similarity = percent / 100
     links, known = None, None
-    for some in (range(2), range(2, trees)):
-        nodes = saved(_nodes(texts, some, levels, percent / 100), "nodes")
-        pairs = saved(_candidates(nodes, known), "pairs")
-        found = saved(_confirmed(pairs, docs, size, percent), "confirmed")
+
+    def compare(some: DataFrame) -> bool:
+        """Confirm pairs and connect what they link; whether there was any link."""
+        nonlocal links, known
+        pairs = some.select(F.greatest("text", "other").alias("a"), F.least("text", "other").alias("b")).distinct()
+        found = saved(_confirmed(saved(_likely(pairs, texts, similarity), "pairs"), docs, size, percent), "confirmed")
         links = found if links is None else links.union(found)
-        known = components(links)
+        new = not found.isEmpty()
+        if new or known is None:
+            known = components(links)
+        return new
+
+    signed = texts.select("text", "signature")
+    compare(_pairs(_crowded(saved(_nodes(signed, range(2), levels, similarity), "nodes"), known)))
+    members = saved(_crowded(saved(_nodes(signed, range(2, trees), levels, similarity), "nodes"), known), "crowded")
+    compare(_pairs(members))
+    while True:
+        large = members.filter(F.col("n") > SMALL).select("node", "text")
+        if large.isEmpty():
+            break
+        open_ = saved(_crowded(large, known).select("node", "text"), "large")
+        deeper = saved(_nodes(open_.join(signed, "text"), range(1), levels, similarity), "nodes")
+        members = saved(_crowded(deeper, known), "crowded")
+        if not compare(_pairs(members)):
+            break
     copied = texts.filter("copies > 1").select(*checksum, "text")
     named = (sets.join(saved(copied, "copied"), checksum, "left")
              .withColumn("text", F.coalesce("text", _ID)).drop("signature"))
     return (named.join(known.toDF("text", "component_id"), "text", "left")
             .withColumn("component_id", F.coalesce("component_id", "text"))
             .select(_ID, "n_shingles", "component_id", (F.col(_ID) == F.col("component_id")).alias("kept")))
+
+
+def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, all columns kept."""
+    dropped = near_duplicates(docs, **options).filter(~F.col("kept")).select(_ID).distinct()
+    return docs.join(dropped, _ID, "left_anti").select(*docs.columns)
