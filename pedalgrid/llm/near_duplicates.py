@@ -210,7 +210,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: in
         if large.isEmpty():
             break
         open_ = saved(_crowded(large, known).select("node", "text"), "large")
-        deeper = saved(_nodes(open_.join(signed, "text"), range(1), levels, similarity), "nodes")
+        # Their texts are in many nodes already, so each goes on to one child a level.
+        deeper = saved(_nodes(open_.join(signed, "text"), range(1), levels // 2, 1.0), "nodes")
         members = saved(_crowded(deeper, known), "crowded")
         if not compare(_pairs(members)):
             break
