@@ -24,6 +24,12 @@ def is_blank(col: Column) -> Column:
     return F.length(strip_unicode(col)) == 0
 
 
+def is_json_object(text: str) -> Column:
+    """True when a text column holds one whole JSON object and nothing after it."""
+    whole = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), "array<string>")
+    return F.coalesce((F.size(whole) == 1) & F.json_object_keys(text).isNotNull(), F.lit(False))
+
+
 def remove_spaces(col: Column) -> Column:
     """Remove every ASCII space (only U+0020; tabs and other spaces stay)."""
     return F.replace(col, F.lit(" "), F.lit(""))

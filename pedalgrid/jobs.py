@@ -414,12 +414,12 @@ def station_cascade(spark: SparkSession, d: str) -> DataFrame:
     st = history.apply_changes(marked(store.read("availability_stats")), fates)
     st = st.withColumn("_own", F.col("_orig") == F.col("station_id")).groupBy(
         "station_id", "hour_of_day", "day_of_week").agg(
-        F.max_by(F.struct(*[c for c in stats.STATS_COLUMNS if c not in stats.CELL_KEY]), "_own").alias("x")
+        F.max_by(F.struct(*[c for c in stats.STATS_COLUMNS if c not in stats.CELL_KEY]), F.struct("_own", "_orig")).alias("x")
     ).select("station_id", "hour_of_day", "day_of_week", "x.*")
     sn = history.apply_changes(marked(store.read("bike_stations")), fates)
     sn = sn.withColumn("_own", F.col("_orig") == F.col("station_id")).groupBy("station_id").agg(
         F.max_by(F.struct("station_name", "latitude", "longitude", "rack_total_count", "created_at",
-                          "updated_at"), "_own").alias("x")).select("station_id", "x.*")
+                          "updated_at"), F.struct("_own", "_orig")).alias("x")).select("station_id", "x.*")
     store.write("status_history", moved_hist)
     store.write("availability_stats", st.select(*stats.STATS_COLUMNS))
     store.write("bike_stations", sn)

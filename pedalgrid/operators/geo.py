@@ -21,18 +21,24 @@ from pedalgrid.settings import DEFAULT_SETTINGS
 KM_PER_DEGREE = 2 * math.pi * DEFAULT_SETTINGS.earth_radius_km / 360.0
 # Grid cell edge in degrees of latitude: about 1.1 km.
 CELL_DEGREES = 0.01
-# Stations are not expected this close to a pole; boxes are widened up to here.
-MAX_ABS_LAT = 85.0
+# Half-width of a box that takes in every longitude.
+ALL_LONGITUDES = 360.0
+# Circles that reach this far north or south may hold a pole, around which all longitudes meet.
+POLAR_LAT = 89.9
 
 
 def _lat_pad(radius_km: Column | float):
     return radius_km / KM_PER_DEGREE * 1.0001 + 1e-9
 
 
-def _lng_pad(lat: Column, radius_km: Column) -> Column:
-    """Longitude half-width (degrees) of a box containing the radius around ``lat``."""
-    edge = F.least(F.abs(lat) + _lat_pad(radius_km), F.lit(MAX_ABS_LAT))
-    return _lat_pad(radius_km) / F.cos(F.radians(edge))
+def _lng_pad(lat: Column, lng: Column, radius_km: Column) -> Column:
+    """Longitude half-width (degrees) of a box containing the radius around ``lat``, ``lng``.
+
+    A circle around a pole or across longitude 180 gets all longitudes.
+    """
+    edge = F.abs(lat) + _lat_pad(radius_km)
+    pad = _lat_pad(radius_km) / F.cos(F.radians(edge))
+    return F.when((edge >= POLAR_LAT) | (F.abs(lng) + pad > 180), ALL_LONGITUDES).otherwise(pad)
 
 
 def nearby_stations(stations: DataFrame, history: DataFrame, lat: float, lng: float, radius_km: float = 1.0,
@@ -41,7 +47,10 @@ def nearby_stations(stations: DataFrame, history: DataFrame, lat: float, lng: fl
     if not 0.1 <= radius_km <= 5.0 or not 1 <= limit <= 50:
         raise ValueError("radius must be 0.1-5.0 km and limit 1-50")
     dlat = radius_km / KM_PER_DEGREE * 1.0001 + 1e-9
-    dlng = dlat / math.cos(math.radians(min(abs(lat) + dlat, MAX_ABS_LAT)))
+    edge = abs(lat) + dlat
+    dlng = dlat / math.cos(math.radians(edge)) if edge < POLAR_LAT else ALL_LONGITUDES
+    if abs(lng) + dlng > 180:
+        dlng = ALL_LONGITUDES
     located = stations.where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
         & F.col("latitude").cast("double").between(lat - dlat, lat + dlat)
@@ -80,7 +89,7 @@ def nearby_join(points: DataFrame, stations: DataFrame, history: DataFrame) -> D
     cells = located.withColumn("cy", _cell(F.col("s_lat"))).withColumn("cx", _cell(F.col("s_lng")))
     p = points.where(F.col("lat").isNotNull() & F.col("lng").isNotNull() & (F.col("radius_km") >= 0))
     dlat = _lat_pad(F.col("radius_km"))
-    dlng = _lng_pad(F.col("lat"), F.col("radius_km"))
+    dlng = _lng_pad(F.col("lat"), F.col("lng"), F.col("radius_km"))
     # Cells outside the stations' own extent hold no station: clamping each point's
     # range to it keeps a huge radius from exploding into empty cells.
     ext = cells.agg(F.min("cy"), F.max("cy"), F.min("cx"), F.max("cx")).first()

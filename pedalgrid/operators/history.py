@@ -124,48 +124,37 @@ def history_append(history: DataFrame, facts: DataFrame, created_at: datetime) -
     return new_rows
 
 
-def resolve_changes(changes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_changes(changes: DataFrame) -> DataFrame:
     """Final fate of every id touched by the change log, applying changes in order.
 
     Changes apply in (changed_at, change_id) order, each to the result of the earlier
-    ones, so an id moves along a chain until a deletion or the end of the log.  The
-    chain is followed by repeated joins of the log with the current state until no id
-    moves; each round advances every id by one change, so the number of rounds is the
-    longest chain, not the number of rows.  Returns
+    ones, so an id moves along a chain until a deletion or the end of the log.  Every
+    change points at the next one that concerns its new id; following the pointers'
+    pointers doubles the distance each round, so a chain of any length takes as many
+    rounds as its length has binary digits.  Returns
     ``(station_id, new_station_id, deleted)`` for every id named as an old id.
     """
     from pedalgrid.sources.workdir import checkpoint_root
 
     checkpoint_root(changes.sparkSession)
-    ordered = changes.select(
-        "station_id", "new_station_id",
-        F.row_number().over(Window.orderBy("changed_at", "change_id")).alias("pos"),
-    )
-    nxt = ordered.select(F.col("station_id").alias("cur"), F.col("new_station_id").alias("to"),
-                         F.col("pos").alias("cpos"))
-    state = ordered.select("station_id").distinct().select(
-        F.col("station_id").alias("orig"), F.col("station_id").alias("cur"),
-        F.lit(0).alias("pos"), F.lit(False).alias("deleted"))
-    for _ in range(max_rounds):
-        moved = (
-            state.where(~F.col("deleted"))
-            .join(nxt, "cur")
-            .where(F.col("cpos") > F.col("pos"))
-            .groupBy("orig").agg(F.min(F.struct("cpos", "to")).alias("c"))
-            .select("orig", F.col("c.cpos").alias("npos"), F.col("c.to").alias("to"))
-        ).checkpoint(eager=True)
-        if moved.isEmpty():
+    log = changes.select(F.struct("changed_at", "change_id").alias("pos"), "station_id", F.col("new_station_id").alias("to"))
+    later = log.select(F.col("station_id").alias("to"), F.col("pos").alias("next"))
+    ends = (
+        log.join(later, "to", "left")
+        .groupBy("pos").agg(F.min(F.when(F.col("next") > F.col("pos"), F.col("next"))).alias("next"))
+        .select("pos", F.coalesce("next", "pos").alias("end"))
+    ).checkpoint(eager=True)
+    while True:
+        further = ends.select(F.col("pos").alias("end"), F.col("end").alias("beyond"))
+        jumped = ends.join(further, "end").select("pos", F.col("beyond").alias("end"), (F.col("beyond") != F.col("end")).alias("moved"))
+        jumped = jumped.checkpoint(eager=True)
+        ends = jumped.drop("moved")
+        if jumped.where("moved").isEmpty():
             break
-        state = (
-            state.join(moved, "orig", "left")
-            .select(
-                "orig",
-                F.when(F.col("npos").isNull(), F.col("cur")).otherwise(F.col("to")).alias("cur"),
-                F.coalesce("npos", "pos").alias("pos"),
-                (F.col("deleted") | (F.col("npos").isNotNull() & F.col("to").isNull())).alias("deleted"),
-            )
-        ).checkpoint(eager=True)
-    return state.select(F.col("orig").alias("station_id"), F.col("cur").alias("new_station_id"), "deleted")
+    first = log.groupBy("station_id").agg(F.min("pos").alias("pos"))
+    last = log.select(F.col("pos").alias("end"), F.col("to").alias("new_station_id"))
+    return first.join(ends, "pos").join(last, "end").select(
+        "station_id", "new_station_id", F.col("new_station_id").isNull().alias("deleted"))
 
 
 def apply_changes(table: DataFrame, fates: DataFrame) -> DataFrame:
