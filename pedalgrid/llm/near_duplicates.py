@@ -9,7 +9,7 @@ missed by all of them with a negligible chance.  Every link is confirmed on the
 
 Large groups of similar texts stay together however deep a tree goes.  The members of a
 large node are therefore compared with two of them first; later steps skip nodes whose
-members are all connected, and pairs that are.  Large nodes that still hold several groups
+members are all connected, and pairs that are or have been compared.  Large nodes that still hold several groups
 branch on for as long as that brings new links.
 So the work follows the number of texts, not the square of a group's size, and no large
 node is ever gathered into one task.
@@ -188,12 +188,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: in
     texts = saved(sets.filter("n_shingles > 0").groupBy(checksum).agg(
         F.min(_ID).alias("text"), F.count("*").alias("copies"), F.min("signature").alias("signature")), "texts")
     similarity = percent / 100
-    links, known = None, None
+    links, known, tried = None, None, None
 
     def compare(some: DataFrame) -> bool:
-        """Confirm pairs and connect what they link; whether there was any link."""
-        nonlocal links, known
+        """Confirm pairs not tried before and connect what they link; whether there was any link."""
+        nonlocal links, known, tried
         pairs = some.select(F.greatest("text", "other").alias("a"), F.least("text", "other").alias("b")).distinct()
+        pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "tried")
+        tried = pairs if tried is None else tried.union(pairs)
         found = saved(_confirmed(saved(_likely(pairs, texts, similarity), "pairs"), docs, size, percent), "confirmed")
         links = found if links is None else links.union(found)
         new = not found.isEmpty()
