@@ -29,8 +29,3 @@ def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = No
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder
-
-
-def shuffle_partitions_for(total_bytes: int, target_bytes: int = 192 * 1024 * 1024, minimum: int = 8) -> int:
-    """Shuffle partitions for ``total_bytes`` of shuffled data at ``target_bytes`` each."""
-    return max(minimum, -(-total_bytes // target_bytes))
