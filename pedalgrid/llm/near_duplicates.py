@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,8 @@ from pedalgrid.llm.shingles import TOKENS, mixed, shingle_set, signature, simila
 
 #: Members up to which a node is small.
 SMALL = 24
+#: Tokens whose lowest bits make a text's sketch.
+SKETCH = 64
 #: Bits that mark the ids somebody asks for; 8 MB.
 BITMAP = 1 << 26
 _ID = "doc_id"
@@ -71,20 +73,21 @@ def branches(signatures: np.ndarray, start: np.ndarray, levels: int, similarity:
 
 
 def _nodes(texts: DataFrame, trees: range, levels: int, similarity: float) -> DataFrame:
-    """node and text: every node that each text reaches in the trees, from their roots or
-    from the column ``node``."""
+    """node, text and sketch: every node that each text reaches in the trees, from their
+    roots or from the column ``node``."""
     inner = "node" in texts.columns
-    schema = T.StructType([T.StructField("node", T.LongType()), T.StructField("text", texts.schema["text"].dataType)])
+    schema = T.StructType([T.StructField("node", T.LongType()), T.StructField("text", texts.schema["text"].dataType), T.StructField("sketch", T.LongType())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.frombuffer(b"".join(batch.column("signature").to_pylist()), "<u2").reshape(-1, TOKENS)
+            sketch = np.packbits((found[:, :SKETCH] & 1).astype(np.uint8), axis=1).view(np.int64).ravel()
             for tree in trees:
                 root = np.full(len(found), mixed(np.array([tree + 1], np.uint64))[0])
                 if inner:
                     root = mixed(batch.column("node").to_numpy().view(np.uint64) + root)
                 row, node = branches(found, root, levels, similarity)
-                yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), batch.column("text").take(pa.array(row))], schema.names)
+                yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), batch.column("text").take(pa.array(row)), pa.array(sketch[row])], schema.names)
 
     return texts.mapInArrow(rows, schema)
 
@@ -146,7 +149,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
 
 
 def _crowded(nodes: DataFrame, known: DataFrame | None) -> DataFrame:
-    """Members of nodes that hold texts not connected yet: node, n, text, part, low, high.
+    """Members of nodes that hold texts not connected yet: node, n, text, sketch, part, low, high.
 
     ``part`` is the group a text belongs to so far, ``low`` and ``high`` are the members of
     the node whose groups come first and last.
@@ -158,18 +161,29 @@ def _crowded(nodes: DataFrame, known: DataFrame | None) -> DataFrame:
     else:
         members = members.join(known.toDF("text", "part"), "text", "left").withColumn("part", F.coalesce("part", "text"))
     members = saved(members, "members")
-    member = F.struct("part", "text")
+    member = F.struct("part", "text", "sketch")
     ends = members.groupBy("node").agg(F.min(member).alias("low"), F.max(member).alias("high")).filter("low.part != high.part")
     return members.join(ends, "node")
 
 
-def _pairs(members: DataFrame) -> DataFrame:
-    """Pairs (text, other) to compare: all of small nodes, two members with the rest in large ones."""
-    tied = (members.filter(F.col("n") > SMALL).select("text", "part", F.explode(F.array("low", "high")).alias("end"))
-            .filter("part != end.part").select("text", F.col("end.text").alias("other")))
-    small = members.filter(F.col("n") <= SMALL).groupBy("node").agg(F.collect_list(F.struct("text", "part")).alias("all"))
+def _pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (text, other) to compare: all of small nodes, two members with the rest in large ones.
+
+    Lowest bits of minwise tokens differ in half the share of elements not in common.  Pairs
+    that differ in five deviations more than ``similarity`` allows are left out at once.
+    """
+    odds = (1 - similarity) / 2
+    most = int(SKETCH * odds + 5 * (SKETCH * odds * (1 - odds)) ** 0.5)
+
+    def near(x: str, y: str) -> Column:
+        return F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= most
+
+    tied = (members.filter(F.col("n") > SMALL).select("text", "part", "sketch", F.explode(F.array("low", "high")).alias("end"))
+            .filter("part != end.part").filter(near("sketch", "end.sketch")).select("text", F.col("end.text").alias("other")))
+    small = members.filter(F.col("n") <= SMALL).groupBy("node").agg(F.collect_list(F.struct("text", "part", "sketch")).alias("all"))
     return tied.union(small.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
-                      .filter("x.text > y.text and x.part != y.part").select(F.col("x.text").alias("text"), F.col("y.text").alias("other")))
+                      .filter("x.text > y.text and x.part != y.part").filter(near("x.sketch", "y.sketch"))
+                      .select(F.col("x.text").alias("text"), F.col("y.text").alias("other")))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: int = 16, levels: int = 6) -> DataFrame:
@@ -204,18 +218,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: in
         return new
 
     signed = texts.select("text", "signature")
-    compare(_pairs(_crowded(saved(_nodes(signed, range(2), levels, similarity), "nodes"), known)))
+    compare(_pairs(_crowded(saved(_nodes(signed, range(2), levels, similarity), "nodes"), known), similarity))
     members = saved(_crowded(saved(_nodes(signed, range(2, trees), levels, similarity), "nodes"), known), "crowded")
-    compare(_pairs(members))
+    compare(_pairs(members, similarity))
     while True:
-        large = members.filter(F.col("n") > SMALL).select("node", "text")
+        large = members.filter(F.col("n") > SMALL).select("node", "text", "sketch")
         if large.isEmpty():
             break
         open_ = saved(_crowded(large, known).select("node", "text"), "large")
         # Their texts are in many nodes already, so each goes on to one child a level.
         deeper = saved(_nodes(open_.join(signed, "text"), range(1), levels // 2, 1.0), "nodes")
         members = saved(_crowded(deeper, known), "crowded")
-        if not compare(_pairs(members)):
+        if not compare(_pairs(members, similarity)):
             break
     copied = texts.filter("copies > 1").select(*checksum, "text")
     named = (sets.join(saved(copied, "copied"), checksum, "left")
