@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pedalgrid.llm.common import saved, utf8
+from pedalgrid.llm.common import saved, slices, utf8
 from pedalgrid.llm.components import components
 from pedalgrid.llm.shingles import TOKENS, mixed, shingle_set, signature, similar
 
@@ -44,7 +44,7 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
                            T.StructField("signature", T.BinaryType())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for text in utf8(batch.column("text")):
                 found = shingle_set(text, size)
@@ -133,7 +133,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
     kind = docs.schema[_ID]
 
     def set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [shingle_set(text, size).astype("<u8").tobytes() for text in utf8(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column(_ID), pa.array(found, pa.binary())], [_ID, "found"])
 
