@@ -7,17 +7,20 @@ many on average as keep a pair at the wanted similarity together.  Texts that me
 small node are compared with each other.  Independent trees are repeated until a pair is
 missed by all of them with a negligible chance.  Every link is confirmed on the full sets.
 
-Large groups of similar texts stay together however deep a tree goes.  The members of a
-large node are therefore compared with two of them first; later steps skip nodes whose
-members are all connected, and pairs that are or have been compared.  Large nodes that still hold several groups
-branch on for as long as that brings new links.
-So the work follows the number of texts, not the square of a group's size, and no large
-node is ever gathered into one task.
+Large groups of similar texts stay together for many levels of a tree.  The members of a
+large node are therefore compared with three of them first, one being the most typical: the
+original, where the others are copies edited in different places.  Later steps skip nodes
+whose members are all connected, and pairs that are or have been compared.  Large nodes that
+still hold several groups go on through independent trees of their own until they are small.
+Tight groups just below the wanted similarity hardly part there; whatever a node holds besides
+its main group is therefore compared with all of the node once it is little enough.
+No large node is ever gathered into one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +69,9 @@ def branches(signatures: np.ndarray, start: np.ndarray, levels: int, similarity:
         two = (chance & np.uint64((1 << 20) - 1)) < again
         row = np.concatenate([row, row[two]])
         node = np.concatenate([node, node[two]])
-        at = np.concatenate([chance >> np.uint64(40), chance[two] >> np.uint64(24)]) % np.uint64(TOKENS)
+        first = (chance >> np.uint64(40)) % np.uint64(TOKENS)
+        other = first[two] + np.uint64(1) + (chance[two] >> np.uint64(24)) % np.uint64(TOKENS - 1)  # never the same child twice
+        at = np.concatenate([first, other % np.uint64(TOKENS)])
         token = signatures[row, at.astype(np.int64)].astype(np.uint64)
         node = mixed(node * np.uint64(31) + (at << np.uint64(16)) + token)
     return row, node
@@ -166,33 +171,58 @@ def _crowded(nodes: DataFrame, known: DataFrame | None) -> DataFrame:
     return members.join(ends, "node")
 
 
-def _pairs(members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (text, other) to compare: all of small nodes, two members with the rest in large ones.
+def _typical(large: DataFrame) -> DataFrame:
+    """node and ``middle``: the member whose sketch is closest to the bits that most members have."""
+    votes = [F.sum(F.shiftright("sketch", k).bitwiseAND(F.lit(1))) for k in range(SKETCH)]
+    bits = [F.when(2 * F.col("votes")[k] > F.col("n"), F.shiftleft(F.lit(1).cast("long"), k)).otherwise(F.lit(0).cast("long")) for k in range(SKETCH)]
+    usual = large.groupBy("node").agg(F.count("*").alias("n"), F.array(*votes).alias("votes")).select("node", reduce(Column.bitwiseOR, bits).alias("usual"))
+    off = F.bit_count(F.col("sketch").bitwiseXOR(F.col("usual")))
+    return large.join(usual, "node").groupBy("node").agg(F.min_by(F.struct("part", "text", "sketch"), F.struct(off, "text")).alias("middle"))
+
+
+def _near(x: str, y: str, similarity: float) -> Column:
+    """Whether two sketches may be those of texts as similar as ``similarity``.
 
     Lowest bits of minwise tokens differ in half the share of elements not in common.  Pairs
     that differ in five deviations more than ``similarity`` allows are left out at once.
     """
     odds = (1 - similarity) / 2
-    most = int(SKETCH * odds + 5 * (SKETCH * odds * (1 - odds)) ** 0.5)
+    return F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= int(SKETCH * odds + 5 * (SKETCH * odds * (1 - odds)) ** 0.5)
+
+
+def _outside(large: DataFrame) -> DataFrame:
+    """Members of large nodes with ``apart``, whether they are outside the most typical
+    member's group, and ``others``, how many of the node are."""
+    members = large.join(_typical(large), "node").select("node", "text", "part", "sketch", (F.col("part") != F.col("middle.part")).alias("apart"))
+    members = saved(members, "large")
+    return members.join(members.groupBy("node").agg(F.count_if("apart").alias("others")), "node")
+
 
-    def near(x: str, y: str) -> Column:
-        return F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= most
+def _rest(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (text, other) of each member outside a node's main group with all the node's members."""
+    apart = members.filter("apart").select("node", F.col("text").alias("other"), F.col("part").alias("other_part"), F.col("sketch").alias("other_sketch"))
+    return (members.join(apart, (members["node"] == apart["node"]) & (F.col("part") != F.col("other_part")) & _near("sketch", "other_sketch", similarity))
+            .select("text", "other"))
 
-    tied = (members.filter(F.col("n") > SMALL).select("text", "part", "sketch", F.explode(F.array("low", "high")).alias("end"))
-            .filter("part != end.part").filter(near("sketch", "end.sketch")).select("text", F.col("end.text").alias("other")))
+
+def _pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (text, other) to compare: all of small nodes, three members with the rest in large ones."""
+    large = members.filter(F.col("n") > SMALL)
+    tied = (large.join(_typical(large), "node").select("text", "part", "sketch", F.explode(F.array_distinct(F.array("low", "high", "middle"))).alias("end"))
+            .filter("part != end.part").filter(_near("sketch", "end.sketch", similarity)).select("text", F.col("end.text").alias("other")))
     small = members.filter(F.col("n") <= SMALL).groupBy("node").agg(F.collect_list(F.struct("text", "part", "sketch")).alias("all"))
     return tied.union(small.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
-                      .filter("x.text > y.text and x.part != y.part").filter(near("x.sketch", "y.sketch"))
+                      .filter("x.text > y.text and x.part != y.part").filter(_near("x.sketch", "y.sketch", similarity))
                       .select(F.col("x.text").alias("text"), F.col("y.text").alias("other")))
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: int = 16, levels: int = 6) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: int = 16, levels: int = 6, inner: int = 3) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id, kept.
 
     Two texts are linked if their sets of ``size``-word shingles share at least ``percent``
     percent of their union.  component_id is the smallest id reachable over links, and
     ``kept`` marks the document that has it.  Texts without words, null ones included, are
-    linked with nothing.  Columns other than doc_id and text are ignored.  Rows should have
+    linked with nothing.  Large nodes go on through ``inner`` trees each.  Columns other than doc_id and text are ignored.  Rows should have
     ids of their own: rows that repeat an id end up in one component only if their texts do.
     """
     docs = docs.select(_ID, "text")
@@ -221,16 +251,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: in
     compare(_pairs(_crowded(saved(_nodes(signed, range(2), levels, similarity), "nodes"), known), similarity))
     members = saved(_crowded(saved(_nodes(signed, range(2, trees), levels, similarity), "nodes"), known), "crowded")
     compare(_pairs(members, similarity))
+    few = SMALL
     while True:
         large = members.filter(F.col("n") > SMALL).select("node", "text", "sketch")
         if large.isEmpty():
             break
-        open_ = saved(_crowded(large, known).select("node", "text"), "large")
-        # Their texts are in many nodes already, so each goes on to one child a level.
-        deeper = saved(_nodes(open_.join(signed, "text"), range(1), levels // 2, 1.0), "nodes")
-        members = saved(_crowded(deeper, known), "crowded")
-        if not compare(_pairs(members, similarity)):
+        large = saved(_outside(saved(_crowded(large, known), "crowded")), "large")
+        if large.isEmpty():
             break
+        # A step may bring no link and the next one many, so only small nodes end this.
+        open_ = large.filter(F.col("others") > few).select("node", "text")
+        deeper = saved(_nodes(open_.join(signed, "text"), range(inner), levels // 2, similarity), "nodes")
+        members = saved(_crowded(deeper, known), "crowded")
+        compare(_pairs(members, similarity).union(_rest(large.filter(F.col("others") <= few), similarity)))
+        few, inner = 2 * few, 1
     copied = texts.filter("copies > 1").select(*checksum, "text")
     named = (sets.join(saved(copied, "copied"), checksum, "left")
              .withColumn("text", F.coalesce("text", _ID)).drop("signature"))

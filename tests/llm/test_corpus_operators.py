@@ -138,6 +138,22 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert got == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_copies_edited_in_different_places_join_their_original(spark):
+    """Texts made up for this test: each copy is similar to its original only, whose id is in the middle."""
+    rng = np.random.default_rng(11)
+    rows = []
+    for original in (1000, 4000):
+        words = [f"w{original}x{k}" for k in range(600)]
+        for k in range(original - 1000, original + 1001):
+            copy = list(words)
+            for at in rng.choice(120, 0 if k == original else 11, replace=False):
+                copy[5 * at + 2] = f"e{k}x{at}"
+            rows.append((k, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    got = near_duplicates.near_duplicates(docs).groupBy("component_id").count().collect()
+    assert {tuple(r) for r in got} == {(0, 2001), (3000, 2001)}
+
+
 def test_greatest_products_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(300, 40)) * rng.uniform(0.1, 2, (300, 1))
