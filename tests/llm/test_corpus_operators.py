@@ -219,6 +219,14 @@ def test_licences_are_named_and_confirmed(spark, odd_docs):
     assert all(v == ("none", False) for k, v in found.items() if k not in (900, 901))
 
 
+def test_short_licence_notices_are_found(spark, odd_docs):
+    """Notices made up for this test, none of which says licence or copyright."""
+    notices = {910: ("apache-2.0", "Released under Apache 2.0."), 911: ("gpl", "Distributed under GPLv3 or later"), 912: ("cc-by-sa", "CC-BY-SA 4.0")}
+    docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame([(k, f"some words\n{t}\nmore") for k, (_, t) in notices.items()], "doc_id long, text string"))
+    found = {r.doc_id: (r.family, r.confirmed) for r in licenses.find_licenses(docs, licenses.train_licenses(spark, docs)).collect()}
+    assert {k: v for k, v in found.items() if v[0] != "none"} == {k: (family, True) for k, (family, _) in notices.items()}
+
+
 def test_empty_tables_give_empty_results(spark, odd_docs):
     none = odd_docs.limit(0)
     assert packing.pack_documents(none).isEmpty() and packed_ids.pack_ids(none).isEmpty()
