@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalgrid.llm import (
-    compression_rules, inner_products, labelled, licenses, mixing, near_duplicates, packed_ids, packing, quality_model, sharding, toxicity,
+    compression_rules, inner_products, labelled, lexical_search, licenses, mixing, near_duplicates, packed_ids, packing, quality_model, sharding,
+    toxicity, vector_duplicates,
 )
 from pedalgrid.llm.common import held_out, read
 
@@ -81,3 +82,13 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence that every document announces, if any."""
     docs = read(spark, tables_dir, "documents")
     return licenses.find_licenses(docs, licenses.train_licenses(spark, docs))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return lexical_search.rank_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def vector_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which vectors with one label are near copies of each other."""
+    return vector_duplicates.vector_duplicates(read(spark, tables_dir, "embeddings"))
