@@ -9,13 +9,14 @@ earlier.
 
 from __future__ import annotations
 
-from datetime import datetime
+import logging
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalgrid.functions import band_colour, band_emoji, band_label, classify_percent
-from pedalgrid.operators import cleaning, geo, heatmap, history, quality, recommend, search, stations, stats
+from pedalgrid.operators import cleaning, forecast, geo, heatmap, history, quality, recommend, search, sequences, stations, stats
 from pedalgrid.plans import requests as replay
 from pedalgrid.sources import feed, messages
 from pedalgrid.sources.tables import read_table
@@ -23,6 +24,8 @@ from pedalgrid.sources.tables import read_table
 REPORT_TIME = datetime(2026, 3, 12, 0, 0, 0)
 LAST_SLOT = datetime(2026, 3, 11, 23, 30, 0)
 HISTORY_START = datetime(2026, 3, 2, 0, 0, 0)
+LAST_DAY = date(2026, 3, 11)
+WEEK_END = datetime(2026, 3, 9, 0, 0, 0)
 CITY_CENTRE = (37.5665, 126.9780)
 
 
@@ -196,6 +199,42 @@ def stats_rebuild(spark: SparkSession, d: str, as_of: datetime = REPORT_TIME) ->
     return stats.stats_rebuild(_t(spark, d, "status_history"), _t(spark, d, "bike_stations"), as_of)
 
 
+# -- what follows from successive reports ------------------------------------------
+
+def shortage_spells(spark: SparkSession, d: str) -> DataFrame:
+    """Every spell in which a station had almost no bikes, with the report that ended it."""
+    return sequences.shortage_spells(_t(spark, d, "status_history"))
+
+
+def station_flows(spark: SparkSession, d: str) -> DataFrame:
+    """Bikes taken from and returned to each station per weekday and hour."""
+    return sequences.station_flows(_t(spark, d, "status_history"))
+
+
+def availability_backtest(spark: SparkSession, d: str, cut: datetime = WEEK_END) -> DataFrame:
+    """How well the usual availability before ``cut`` predicted each station's reports since."""
+    return forecast.availability_backtest(_t(spark, d, "status_history"), _t(spark, d, "bike_stations"), cut)
+
+
+def availability_forecast(spark: SparkSession, d: str, day: date = LAST_DAY) -> DataFrame:
+    """How full each station will be at each hour of ``day``, learned from the days before.
+
+    Once that day's reports are in, the job also writes how far the forecast and the usual
+    values were off (table ``quality`` beside the forecast) and logs both."""
+    from pedalgrid.sources.workdir import new_run_dir
+
+    reports = _t(spark, d, "status_history")
+    run = new_run_dir(spark, "forecast")
+    expected = forecast.availability_forecast(reports, _t(spark, d, "bike_stations"), day)
+    expected.write.parquet(f"{run}/forecast")
+    expected = spark.read.schema(expected.schema).parquet(f"{run}/forecast")
+    forecast.forecast_errors(expected, reports, day).write.parquet(f"{run}/quality")
+    errors = spark.read.parquet(f"{run}/quality").first()
+    logging.getLogger(__name__).info("forecast of %s: mean error %s, usual values %s, over %s reports", day, errors["forecast_error"],
+                                     errors["usual_error"], errors["reports"])
+    return expected
+
+
 # -- quality -----------------------------------------------------------------------
 
 def station_validate(spark: SparkSession, d: str) -> DataFrame:
