@@ -527,6 +527,17 @@ def realtime_status_stream(spark: SparkSession, d: str) -> DataFrame:
     return job.current()
 
 
+def processed_topic_stream(spark: SparkSession, d: str) -> DataFrame:
+    """The raw topic turned into the processed one: classified availability, once per message."""
+    from pedalgrid.sources.workdir import new_run_dir
+    from pedalgrid.streaming.processed_topic import ProcessedTopicStream
+
+    run = new_run_dir(spark, "processed-topic")
+    job = ProcessedTopicStream(spark, f"{d.rstrip('/')}/feed_messages.parquet", f"{run}/processed-bike-data", f"{run}/checkpoint")
+    job.run_until_idle()
+    return job.messages()
+
+
 def run_summary(spark: SparkSession, d: str) -> DataFrame:
     """What applying only the latest landed poll to the tables does, in one row."""
     from pedalgrid.plans.ingest import run_summary as summarise
