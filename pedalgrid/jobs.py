@@ -10,16 +10,22 @@ earlier.
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalgrid.functions import band_colour, band_emoji, band_label, classify_percent
+from pedalgrid.functions import band_colour, band_emoji, band_label, classify_percent, ntz
 from pedalgrid.operators import cleaning, forecast, geo, heatmap, history, quality, recommend, search, sequences, stations, stats
+from pedalgrid.plans import ingest, publish
 from pedalgrid.plans import requests as replay
 from pedalgrid.sources import feed, messages
+from pedalgrid.sources.store import TableStore
 from pedalgrid.sources.tables import read_table
+from pedalgrid.sources.workdir import new_run_dir
+from pedalgrid.streaming.ingest_stream import IngestStream
+from pedalgrid.streaming.message_stream import MessageHistoryStream, RealtimeStatusStream
+from pedalgrid.streaming.processed_topic import ProcessedTopicStream
 
 REPORT_TIME = datetime(2026, 3, 12, 0, 0, 0)
 LAST_SLOT = datetime(2026, 3, 11, 23, 30, 0)
@@ -221,8 +227,6 @@ def availability_forecast(spark: SparkSession, d: str, day: date = LAST_DAY) ->
 
     Once that day's reports are in, the job also writes how far the forecast and the usual
     values were off (table ``quality`` beside the forecast) and logs both."""
-    from pedalgrid.sources.workdir import new_run_dir
-
     reports = _t(spark, d, "status_history")
     run = new_run_dir(spark, "forecast")
     expected = forecast.availability_forecast(reports, _t(spark, d, "bike_stations"), day)
@@ -350,92 +354,72 @@ def weekly_requests_batch(spark: SparkSession, d: str) -> DataFrame:
 
 
 # -- jobs that write tables ------------------------------------------------------
-# Each run seeds a private store (below the session's checkpoint folder) from the
-# exported tables, performs its writes there and returns what it wrote.
-
-def _store(spark: SparkSession, d: str, label: str, names: tuple[str, ...], link: bool = False):
-    """A private store holding the named tables: copied, or linked when the job only
-    reads them and publishes whole new versions."""
-    from pedalgrid.sources.store import TableStore
-    from pedalgrid.sources.workdir import new_run_dir
+# Each run has a store of its own below the session's checkpoint folder.  It reads the
+# exported tables where they are and holds only what the job writes.
 
-    store = TableStore(spark, new_run_dir(spark, label))
-    if link:
-        for n in names:
-            store.link(n, f"{d.rstrip('/')}/{n}.parquet")
-        return store
-    return store.seed({n: _t(spark, d, n) for n in names})
+def _store(spark: SparkSession, d: str, label: str) -> TableStore:
+    return TableStore(spark, new_run_dir(spark, label), base=d)
 
 
 def _clean_with_time(spark: SparkSession, d: str) -> DataFrame:
     return cleaning.feed_clean(feed.accepted_records(_t(spark, d, "feed_pages")), keep=["polled_at"])
 
 
-def station_upsert(spark: SparkSession, d: str, as_of: datetime = REPORT_TIME) -> DataFrame:
-    """Merge the stations of every landed poll into the station table and publish it."""
-    from pedalgrid.functions import ntz
-    from pedalgrid.plans.ingest import upsert_stations
+def _batch(as_of: datetime) -> Column:
+    return F.lit(as_of.strftime("%Y%m%dT%H%M%S")).alias("batch")
 
-    store = _store(spark, d, "station-upsert", ("bike_stations",))
+
+def station_upsert(spark: SparkSession, d: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """Merge the stations of every landed poll into the station table."""
+    store = _store(spark, d, "station-upsert")
     updates = _clean_with_time(spark, d).select(
         F.struct("polled_at", "poll_id", "page_no", "record_no").alias("seq"), "station_id", "station_name",
         "latitude", "longitude", "rack_total_count", ntz(as_of).alias("t"))
-    merged = upsert_stations(store.read("bike_stations"), updates)
-    store.write("bike_stations", merged)
+    store.put("bike_stations", ingest.station_updates(updates).select("*", _batch(as_of)))
     return store.read("bike_stations")
 
 
 def history_append(spark: SparkSession, d: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Append one history row per accepted record of every poll to the stored history."""
-    store = _store(spark, d, "history-append", ("status_history",))
+    store = _store(spark, d, "history-append")
     facts = _clean_with_time(spark, d).select(
         "poll_id", "page_no", "record_no", "station_id", "parking_bike_count", "rack_total_count",
         F.col("polled_at").alias("recorded_at"))
-    new_rows = history.history_append(store.read("status_history"), facts, as_of)
-    store.append("status_history", new_rows)
+    store.put("status_history", history.history_append(store.read("status_history"), facts, as_of).select("*", _batch(as_of)))
     return store.read("status_history")
 
 
 def stats_upsert(spark: SparkSession, d: str, as_of: datetime = LAST_SLOT) -> DataFrame:
-    """Refresh the slot of ``as_of`` in the stored statistics, rewriting only that slot."""
-    store = _store(spark, d, "stats-upsert", ("availability_stats",))
-    current = store.read("availability_stats")
-    fresh = stats.slot_stats(_t(spark, d, "status_history"), as_of)
-    slot = (F.col("hour_of_day") == as_of.hour) & (F.col("day_of_week") == as_of.weekday())
-    new_slot = stats.stats_merge(current.where(slot), fresh).checkpoint(eager=True)
-    store.replace_partitions("availability_stats", new_slot)
+    """Refresh the slot of ``as_of`` in the stored statistics, writing only that slot."""
+    store = _store(spark, d, "stats-upsert")
+    store.put("availability_stats", stats.slot_stats(_t(spark, d, "status_history"), as_of).select("*", _batch(as_of)))
     return store.read("availability_stats")
 
 
 def stats_backfill(spark: SparkSession, d: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Rebuild cells from all history and merge them into the stored statistics."""
-    store = _store(spark, d, "stats-backfill", ("availability_stats",))
+    store = _store(spark, d, "stats-backfill")
     fresh = stats.stats_rebuild(_t(spark, d, "status_history"), _t(spark, d, "bike_stations"), as_of)
-    store.write("availability_stats", stats.stats_merge(store.read("availability_stats"), fresh))
+    store.put("availability_stats", fresh.select("*", _batch(as_of)))
     return store.read("availability_stats")
 
 
 def stats_replay(spark: SparkSession, d: str, start: datetime = HISTORY_START,
                  end: datetime = REPORT_TIME) -> DataFrame:
     """Back-fill every half-hourly slot refresh from start to end; written once at the end."""
-    store = _store(spark, d, "stats-replay", ("availability_stats",))
-    replayed = stats.stats_replay(store.read("availability_stats"), _t(spark, d, "status_history"), start, end)
-    store.write("availability_stats", replayed)
+    store = _store(spark, d, "stats-replay")
+    store.put("availability_stats", stats.stats_replay(_t(spark, d, "status_history"), start, end).select("*", _batch(end)))
     return store.read("availability_stats")
 
 
 def history_retention(spark: SparkSession, d: str, as_of: datetime = REPORT_TIME, days: int = 7) -> DataFrame:
     """Expire stored history older than ``days`` before ``as_of`` and record the counts."""
-    store = _store(spark, d, "history-retention", ("status_history",))
-    before = store.read("status_history")
-    kept = history.history_retention(before, as_of, days)
-    store.write("status_history", kept)
-    after = store.read("status_history")
-    report = before.agg(F.count(F.lit(1)).alias("before")).crossJoin(
-        after.agg(F.count(F.lit(1)).alias("remaining"))).select(
-        (F.col("before") - F.col("remaining")).alias("removed"), "remaining")
-    store.append("retention_runs", report)
-    return after
+    store = _store(spark, d, "history-retention")
+    limit = as_of - timedelta(days=days)
+    expired = F.count_if(F.col("recorded_at") < ntz(limit))
+    store.put("retention_runs", store.read("status_history").agg(expired.alias("removed"), (F.count("*") - expired).alias("remaining")).select("*", _batch(as_of)))
+    store.expire(limit, as_of.strftime("%Y%m%dT%H%M%S"))
+    return store.read("status_history")
 
 
 def station_cascade(spark: SparkSession, d: str) -> DataFrame:
@@ -444,62 +428,46 @@ def station_cascade(spark: SparkSession, d: str) -> DataFrame:
     Where a change merges an id into one that already has a statistics cell or a
     station row, the existing row of the target id is kept.
     """
-    store = _store(spark, d, "station-cascade", ("status_history", "availability_stats", "bike_stations"))
-    fates = history.resolve_changes(_t(spark, d, "station_changes"))
-    moved_hist = history.apply_changes(store.read("status_history"), fates)
-    def marked(df: DataFrame) -> DataFrame:
-        return df.withColumn("_orig", F.col("station_id"))
-
-    st = history.apply_changes(marked(store.read("availability_stats")), fates)
-    st = st.withColumn("_own", F.col("_orig") == F.col("station_id")).groupBy(
-        "station_id", "hour_of_day", "day_of_week").agg(
-        F.max_by(F.struct(*[c for c in stats.STATS_COLUMNS if c not in stats.CELL_KEY]), F.struct("_own", "_orig")).alias("x")
-    ).select("station_id", "hour_of_day", "day_of_week", "x.*")
-    sn = history.apply_changes(marked(store.read("bike_stations")), fates)
-    sn = sn.withColumn("_own", F.col("_orig") == F.col("station_id")).groupBy("station_id").agg(
-        F.max_by(F.struct("station_name", "latitude", "longitude", "rack_total_count", "created_at",
-                          "updated_at"), F.struct("_own", "_orig")).alias("x")).select("station_id", "x.*")
-    store.write("status_history", moved_hist)
-    store.write("availability_stats", st.select(*stats.STATS_COLUMNS))
-    store.write("bike_stations", sn)
-    return store.read("status_history")
+    run = new_run_dir(spark, "station-cascade")
+    fates = history.resolve_changes(_t(spark, d, "station_changes")).checkpoint()
+
+    def moved(name: str, key: list[str]) -> DataFrame:
+        rows = history.apply_changes(_t(spark, d, name).withColumn("_orig", F.col("station_id")), fates)
+        values = [c for c in rows.columns if c not in (*key, "_orig")]
+        kept = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.struct(F.col("_orig") == F.col("station_id"), "_orig")).alias("x"))
+        return kept.select(*key, "x.*")
+
+    history.apply_changes(_t(spark, d, "status_history"), fates).write.parquet(f"{run}/status_history.parquet")
+    moved("availability_stats", stats.CELL_KEY).write.parquet(f"{run}/availability_stats.parquet")
+    moved("bike_stations", ["station_id"]).write.parquet(f"{run}/bike_stations.parquet")
+    return _t(spark, run, "status_history")
 
 
 def feed_rejects(spark: SparkSession, d: str) -> DataFrame:
     """Rejected records of accepted pages, written to the quarantine table."""
-    from pedalgrid.plans.ingest import QUARANTINE
-
-    store = _store(spark, d, "feed-rejects", ())
+    store = _store(spark, d, "feed-rejects")
     rejects = cleaning.feed_rejects(feed.accepted_records(_t(spark, d, "feed_pages")))
-    store.append(QUARANTINE, rejects)
-    return store.read(QUARANTINE, schema=None)
+    store.put(ingest.QUARANTINE, rejects.withColumn("batch", F.lit("all")))
+    return store.added(ingest.QUARANTINE, rejects.schema).drop("batch")
 
 
 def message_publish(spark: SparkSession, d: str) -> DataFrame:
     """Keyed messages of every raw record of accepted pages, also written to a folder."""
-    from pedalgrid.plans.publish import message_publish as publish, write_messages
-    from pedalgrid.sources.workdir import new_run_dir
-
-    msgs = publish(feed.accepted_records(_t(spark, d, "feed_pages")))
-    write_messages(msgs, f"{new_run_dir(spark, 'topic')}/raw-bike-data")
+    msgs = publish.message_publish(feed.accepted_records(_t(spark, d, "feed_pages")))
+    publish.write_messages(msgs, f"{new_run_dir(spark, 'topic')}/raw-bike-data")
     return msgs
 
 
 def ingest_cycle(spark: SparkSession, d: str) -> DataFrame:
     """Apply every landed poll to the tables; one summary row per poll."""
-    from pedalgrid.plans.ingest import LEDGER, apply_polls
-
-    store = _store(spark, d, "ingest", ("bike_stations", "status_history", "availability_stats"), link=True)
-    apply_polls(store, _t(spark, d, "feed_pages"))
-    return store.read(LEDGER, schema=None)
+    store = _store(spark, d, "ingest")
+    ingest.apply_polls(store, _t(spark, d, "feed_pages"))
+    return ingest.poll_summary(store)
 
 
 def ingest_cycle_stream(spark: SparkSession, d: str) -> DataFrame:
     """The ingestion cycle run as a stream over the landed pages until idle."""
-    from pedalgrid.streaming.ingest_stream import IngestStream
-
-    store = _store(spark, d, "ingest-stream", ("bike_stations", "status_history", "availability_stats"),
-                   link=True)
+    store = _store(spark, d, "ingest-stream")
     job = IngestStream(spark, f"{d.rstrip('/')}/feed_pages.parquet", store, f"{store.root}/_checkpoint")
     job.run_until_idle()
     return job.summary()
@@ -507,31 +475,22 @@ def ingest_cycle_stream(spark: SparkSession, d: str) -> DataFrame:
 
 def message_stream_ingest(spark: SparkSession, d: str) -> DataFrame:
     """Topic messages consumed as a stream into history rows, once per message."""
-    from pedalgrid.streaming.message_stream import MessageHistoryStream
-
-    store = _store(spark, d, "message-stream", ("bike_stations",))
-    job = MessageHistoryStream(spark, f"{d.rstrip('/')}/feed_messages.parquet", store,
-                               f"{store.root}/_checkpoint")
+    store = _store(spark, d, "message-stream")
+    job = MessageHistoryStream(spark, f"{d.rstrip('/')}/feed_messages.parquet", store, f"{store.root}/_checkpoint")
     job.run_until_idle()
     return job.history_rows()
 
 
 def realtime_status_stream(spark: SparkSession, d: str) -> DataFrame:
     """Each station's latest reported state, maintained by a stream over the topic."""
-    from pedalgrid.streaming.message_stream import RealtimeStatusStream
-
-    store = _store(spark, d, "realtime-stream", ())
-    job = RealtimeStatusStream(spark, f"{d.rstrip('/')}/feed_messages.parquet", store,
-                               f"{store.root}/_checkpoint")
+    store = _store(spark, d, "realtime-stream")
+    job = RealtimeStatusStream(spark, f"{d.rstrip('/')}/feed_messages.parquet", store, f"{store.root}/_checkpoint")
     job.run_until_idle()
     return job.current()
 
 
 def processed_topic_stream(spark: SparkSession, d: str) -> DataFrame:
     """The raw topic turned into the processed one: classified availability, once per message."""
-    from pedalgrid.sources.workdir import new_run_dir
-    from pedalgrid.streaming.processed_topic import ProcessedTopicStream
-
     run = new_run_dir(spark, "processed-topic")
     job = ProcessedTopicStream(spark, f"{d.rstrip('/')}/feed_messages.parquet", f"{run}/processed-bike-data", f"{run}/checkpoint")
     job.run_until_idle()
@@ -540,9 +499,7 @@ def processed_topic_stream(spark: SparkSession, d: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, d: str) -> DataFrame:
     """What applying only the latest landed poll to the tables does, in one row."""
-    from pedalgrid.plans.ingest import run_summary as summarise
-
-    return summarise(_t(spark, d, "feed_pages"), _t(spark, d, "status_history"), _t(spark, d, "availability_stats"))
+    return ingest.run_summary(_t(spark, d, "feed_pages"), _t(spark, d, "status_history"), _t(spark, d, "availability_stats"))
 
 
 # -- monitoring --------------------------------------------------------------------

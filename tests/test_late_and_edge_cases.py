@@ -67,7 +67,7 @@ def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
     try:
         store = TableStore(spark, str(tmp_path / "store"))
-        store.write("status_history", rows)
+        store.put("status_history", rows.withColumn("batch", F.lit("a")))
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
     assert len(list((tmp_path / "store").rglob("recorded_date=*/part-*.parquet"))) > 1

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_root
 from pedalgrid import jobs
@@ -53,8 +54,9 @@ def test_per_station_top_k_limits_before_the_shuffle(spark):
 
 def test_slot_refresh_prunes_date_partitions(spark, tmp_path):
     d = f"{data_root()}/sf0.001"
-    store = TableStore(spark, str(tmp_path / "store")).seed({"status_history": read_table(spark, d, "status_history")})
-    h = store.read("status_history", with_partitions=True)
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.put("status_history", read_table(spark, d, "status_history").withColumn("batch", F.lit("a")))
+    h = store.history()
     p = plan(stats_ops.slot_stats(h, datetime(2026, 3, 11, 23, 30)))
     assert "PartitionFilters: [isnotnull(recorded_date" in p or "recorded_date" in p.split("PartitionFilters")[1]
     p2 = plan(hist_ops.station_history(h, datetime(2026, 3, 12), 24, 500))

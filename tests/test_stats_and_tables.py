@@ -131,17 +131,19 @@ def test_status_classify(spark):
     assert sorted(got, key=repr) == sorted([tuple(_norm(v) for v in r) for r in want], key=repr)
 
 
-def test_station_upsert_is_idempotent(spark):
-    from pedalgrid.operators import cleaning
-    from pedalgrid.plans.ingest import upsert_stations
-    from pedalgrid.sources import feed
+def test_repeated_jobs_replace_their_own_rows_only(spark, tmp_path):
+    from pedalgrid.sources.store import TableStore
     from pedalgrid.sources.tables import read_table
 
     d = f"{data_root()}/odd"
-    clean = cleaning.feed_clean(feed.accepted_records(read_table(spark, d, "feed_pages")), keep=["polled_at"])
-    updates = clean.select(F.struct("polled_at", "poll_id", "page_no", "record_no").alias("seq"), "station_id",
-                           "station_name", "latitude", "longitude", "rack_total_count",
-                           F.lit(datetime(2026, 3, 12)).cast("timestamp_ntz").alias("t"))
-    once = upsert_stations(read_table(spark, d, "bike_stations"), updates).checkpoint(eager=True)
-    twice = upsert_stations(once, updates)
-    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+    store = TableStore(spark, str(tmp_path), base=d)
+    for name in ("bike_stations", "status_history", "availability_stats"):
+        rows = read_table(spark, d, name).limit(40)
+        changed = rows.withColumn("station_id", F.concat("station_id", F.lit("-new")))
+        store.put(name, changed.withColumn("batch", F.lit("a")))
+        files = {path: path.stat().st_mtime_ns for path in (tmp_path / name).rglob("*.parquet")}
+        for _ in range(2):
+            store.put(name, changed.limit(10).withColumn("batch", F.lit("b")))
+        assert all(path.stat().st_mtime_ns == time for path, time in files.items())
+        exported = read_table(spark, d, name).count()
+        assert store.read(name).count() == exported + (50 if name == "status_history" else 40)
