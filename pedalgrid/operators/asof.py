@@ -6,16 +6,16 @@ all of its station's reports.  Instead time is cut into hour buckets:
 
 * the newest report at or before ``t`` is either in ``t``'s own hour (at or before
   ``t``), found by an equi-join on (station, hour) plus a time filter, or
-* the newest report of an earlier hour, taken from a per-(station, hour) maximum
-  that is aggregated map-side first, so it has at most one row per station and hour
-  no matter how many reports the hour holds.
+* the newest report of an earlier hour.  Reports are first reduced to the newest of each
+  station and hour; a running last value over these hours says what came before each,
+  and a probe looks up the one row of its own hour.
 
 Both candidates are structs ordered by (recorded_at, id); the greater one wins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalgrid.functions.timeparts import floor_hour
@@ -39,12 +39,12 @@ def latest_at_or_before(probes: DataFrame, history: DataFrame, key: str = "reque
         .where(F.col("recorded_at") <= F.col("t"))
         .groupBy(key).agg(F.max(payload).alias("c"))
     )
-    hourly = reports.groupBy("station_id", "bucket").agg(F.max(payload).alias("hc"))
-    earlier = (
-        p.join(hourly.withColumnRenamed("bucket", "hb"), "station_id")
-        .where(F.col("hb") < F.col("bucket"))
-        .groupBy(key).agg(F.max("hc").alias("c"))
-    )
+    hours = reports.groupBy("station_id", "bucket").agg(F.max(payload).alias("newest"))
+    hours = hours.unionByName(p.select("station_id", "bucket").distinct(), allowMissingColumns=True)  # hours without reports too
+    before = Window.partitionBy("station_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.groupBy("station_id", "bucket").agg(F.max("newest").alias("newest"))
+    carried = carried.withColumn("c", F.last("newest", ignorenulls=True).over(before))
+    earlier = p.join(carried.where("c is not null"), ["station_id", "bucket"]).select(key, "c")
     best = same_hour.unionByName(earlier).groupBy(key).agg(F.max("c").alias("c"))
     return probes.select(key).join(best, key, "left").select(
         key,
