@@ -70,4 +70,4 @@ def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
         store.put("status_history", rows.withColumn("batch", F.lit("a")))
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
-    assert len(list((tmp_path / "store").rglob("recorded_date=*/part-*.parquet"))) > 1
+    assert len(list((tmp_path / "store").rglob("recorded_date=*/batch=*/part-*.parquet"))) > 1
