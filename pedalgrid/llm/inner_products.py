@@ -17,27 +17,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalgrid.llm.common import saved
+from pedalgrid.llm.vectors import best_of, by_size, matrix, packed_vectors, products
 
 #: Coordinates multiplied before the bound is tried, and candidates handled together.
 FIRST, ROWS = 24, 1024
 
 
 def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
-    """vec_id, length (squared) and vector: ``floor(scale * x)`` of each component, 64-bit
-    little-endian.  Vectors that are null or hold null or non-finite components are left out."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """vec_id, vector: ``floor(scale * x)`` of each component, and its length.  Rows without id
+    and vectors that are null or hold null or non-finite components are left out."""
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, lengths, out = [], [], []
-            for vec_id, vector in zip(batch.column(0), batch.column(1), strict=True):
-                if vector.is_valid and not vector.values.null_count:
-                    x = np.floor(scale * vector.values.to_numpy(zero_copy_only=False).astype(float))
-                    if np.isfinite(x).all():
-                        ids.append(vec_id.as_py())
-                        lengths.append(int(x @ x))
-                        out.append(x.astype("<i8").tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(lengths, pa.int64()), pa.array(out, pa.binary())], ["vec_id", "length", "vector"])
+            length = np.zeros(batch.num_rows)
+            for at, x in by_size(batch.column("vector")):
+                length[at] = _lengths(x)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(length)], ["vec_id", "vector", "length"])
 
-    return vectors.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(rows, "vec_id long, length long, vector binary")
+    packed = packed_vectors(vectors.filter("vec_id is not null"), change=lambda x: np.floor(scale * x))
+    return packed.mapInArrow(measured, "vec_id long, vector binary, length double")
+
+
+def _lengths(x: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return np.linalg.norm(x, axis=1)
 
 
 def _turn(vectors: DataFrame, size: int) -> np.ndarray:
@@ -45,7 +47,8 @@ def _turn(vectors: DataFrame, size: int) -> np.ndarray:
     def squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
         for batch in batches:
-            x = _matrix(batch.column(0).to_pylist(), size).astype(float)
+            x = matrix(batch.column(0).to_pylist(), size)
+            x = x[_lengths(x) < 1e100]  # any axes give right results; squares of longer ones overflow
             total += x.T @ x
         yield pa.RecordBatch.from_arrays([pa.array(range(size * size), pa.int32()), pa.array(total.ravel())], ["at", "value"])
 
@@ -55,46 +58,31 @@ def _turn(vectors: DataFrame, size: int) -> np.ndarray:
     return axes[:, ::-1]
 
 
-def _matrix(vectors: list[bytes], size: int) -> np.ndarray:
-    return np.frombuffer(b"".join(vectors), "<i8").reshape(-1, size)
-
-
 class Best:
     """The k best candidates of each query so far."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, axes: np.ndarray, k: int):
-        self.ids, self.vectors, self.k = ids, vectors.astype(float), k
+        self.ids, self.vectors, self.k = ids, vectors, k
         self.turned = self.vectors @ axes
-        self.length = np.linalg.norm(self.turned, axis=1)
-        self.rest = np.linalg.norm(self.turned[:, FIRST:], axis=1)
-        self.least = np.full(len(ids), -np.inf)  # a query's k-th best score
+        self.length, self.rest = _lengths(self.turned), _lengths(self.turned[:, FIRST:])
+        self.least = np.full(len(ids), -np.inf)  # just below a query's k-th best score
         self.found = np.zeros((3, 0), np.int64)  # query's number, score, candidate
 
-    def add(self, ids: np.ndarray, vectors: np.ndarray, axes: np.ndarray) -> None:
-        x = vectors.astype(float)
-        length = np.linalg.norm(x, axis=1)
-        slack = 1e-6 * (1 + self.length.max(initial=0) * length.max(initial=0))
-        open_ = np.flatnonzero(self.length * length.max(initial=0) + slack >= self.least)
-        turned = x @ axes
-        rest = np.linalg.norm(turned[:, FIRST:], axis=1)
-        bound = self.turned[open_, :FIRST] @ turned[:, :FIRST].T + np.outer(self.rest[open_], rest) + slack
-        hopeful = bound >= self.least[open_, None]
-        if hopeful.mean() > 0.1:  # as many products at once cost less than picking them
-            q, c = np.nonzero(hopeful)
-            score = (self.vectors[open_] @ x.T)[q, c]
-        else:
-            q, c = np.nonzero(hopeful)
-            score = np.einsum("nd,nd->n", self.vectors[open_[q]], x[c])
+    def add(self, ids: np.ndarray, x: np.ndarray, axes: np.ndarray) -> None:
+        length = _lengths(x)
+        with np.errstate(over="ignore", invalid="ignore"):  # a bound that can't be computed rules nothing out
+            slack = 1e-6 * (1 + self.length.max(initial=0) * length.max(initial=0))
+            open_ = np.flatnonzero(~(self.length * length.max(initial=0) + slack < self.least))
+            turned = x @ axes
+            bound = self.turned[open_, :FIRST] @ turned[:, :FIRST].T + np.outer(self.rest[open_], _lengths(turned[:, FIRST:])) + slack
+            q, c = np.nonzero(~(bound < self.least[open_, None]))
         q = open_[q]
+        score = products(self.vectors, x, q, c)
         good = (score >= self.least[q]) & (self.ids[q] != ids[c])
-        new = np.stack([q[good], score[good].astype(np.int64), ids[c[good]]])  # whole numbers below 2^53 are exact
-        found = np.concatenate([self.found, new], 1)
-        found = found[:, np.lexsort((found[2], -found[1], found[0]))]
-        first = np.searchsorted(found[0], found[0])
-        rank = np.arange(found.shape[1]) - first
-        self.found = found[:, rank < self.k]
-        last = found[:, rank == self.k - 1]
-        self.least[last[0]] = last[1]
+        self.found = best_of(np.concatenate([self.found, np.stack([q[good], score[good], ids[c[good]]])], 1), self.k)
+        rank = np.arange(self.found.shape[1]) - np.searchsorted(self.found[0], self.found[0])
+        last = self.found[:, rank == self.k - 1]
+        self.least[last[0]] = np.nextafter(last[1].astype(float), -np.inf)
 
 
 def greatest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, block: int = 8192) -> DataFrame:
@@ -104,7 +92,12 @@ def greatest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: i
     ``vectors`` has vec_id and embedding; ``is_query`` is a condition on vec_id.  A query
     meets vectors of its own size only, and never its own id.  Queries are handled about
     ``block`` at a time, each block against all rows, so a task holds one block however
-    many there are.  An empty table gives no rows.
+    many there are.
+
+    Null vectors and those with null or non-finite components take no part.  An empty vector
+    has the product 0 with other empty ones, and a product beyond 64 bits is put at the
+    nearer end of their range.  Repeated rows count each; an empty table gives no rows, and
+    other columns don't matter.
     """
     every = saved(whole_vectors(vectors, scale), "vectors")
     result = every.sparkSession.createDataFrame([], "query_id long, vec_id long, score long")
@@ -116,18 +109,19 @@ def greatest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: i
         same = saved(same, "by_length")
         for part in range(blocks):
             rows = queries.filter((F.length("vector") == r.bytes) & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == part)).select("vec_id", "vector").collect()
-            asked = every.sparkSession.sparkContext.broadcast((np.array([q.vec_id for q in rows]), _matrix([bytes(q.vector) for q in rows], size)))
+            asked = every.sparkSession.sparkContext.broadcast((np.array([q.vec_id for q in rows]), matrix([bytes(q.vector) for q in rows], size)))
 
             def search(batches: Iterator[pa.RecordBatch], asked=asked, axes=axes, size=size) -> Iterator[pa.RecordBatch]:
                 best = Best(*asked.value, axes, k)
                 for batch in batches:
-                    ids, x = batch.column(0).to_numpy(), _matrix(batch.column(1).to_pylist(), size)
+                    ids, x = batch.column(0).to_numpy(), matrix(batch.column(1).to_pylist(), size)
                     for first in range(0, len(ids), ROWS):
                         best.add(ids[first : first + ROWS], x[first : first + ROWS], axes)
                 q, score, vec_id = best.found
                 yield pa.RecordBatch.from_arrays([pa.array(best.ids[q], pa.int64()), pa.array(vec_id), pa.array(score)], ["query_id", "vec_id", "score"])
 
             if rows:
-                result = result.union(same.select("vec_id", "vector").mapInArrow(search, result.schema))
+                result = result.union(saved(same.select("vec_id", "vector").mapInArrow(search, result.schema), "greatest"))
+            asked.destroy()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return result.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

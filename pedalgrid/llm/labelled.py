@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pedalgrid.llm.common import held_out, utf8
+from pedalgrid.llm.common import held_out, slices, utf8
 
 
 class TextModel(Protocol):
@@ -70,7 +70,7 @@ def filtered(docs: DataFrame, model: TextModel, keep: Callable[[float], bool]) -
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = shared.value.scores
-        for batch in batches:
+        for batch in slices(batches, 100):  # what a model makes of a text can take many times its size
             yield batch.filter(pa.array([keep(s) for s in scores(utf8(batch.column(at)))], pa.bool_()))
 
     return docs.mapInArrow(rows, docs.schema)

@@ -169,6 +169,19 @@ def test_greatest_products_equal_brute_force(spark):
         assert {tuple(r) for r in got.collect()} == want
 
 
+def test_products_of_empty_and_very_long_vectors(spark):
+    """Vectors made up for the test, with products beyond doubles and beyond 64 bits."""
+    rows = [(0, []), (1, []), (50, [1e8, 1.0]), (51, [1e8, 2.0]), (52, [1e15, 0.0]), (53, [-1e200, 0.0]), (54, [0.5, 0.5]), (54, [0.5, 0.5]), (None, [1.0, 1.0])]
+    whole = [(k, [int(np.floor(256 * v)) for v in x]) for k, x in rows if k is not None]
+    want = []
+    for q, x in whole:
+        if q % 50 == 0:
+            scores = sorted((-min(max(sum(a * b for a, b in zip(x, y, strict=True)), -(2**63)), 2**63 - 1), k) for k, y in whole if k != q and len(y) == len(x))
+            want += [(q, rank, k, -s) for rank, (s, k) in enumerate(scores[:5], 1)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, inner_products.greatest_products(vectors, F.col("vec_id") % 50 == 0).collect())) == sorted(want)
+
+
 def test_measures_count_whole_texts():
     text = "a b c d a b c x\n\na b c d a b c x\n#|é"
     assert compression_rules.measures(text.encode()) == (17, 19, 2, 1, 16)
