@@ -9,12 +9,12 @@ missed by all of them with a negligible chance.  Every link is confirmed on the
 
 Large groups of similar texts stay together for many levels of a tree.  The members of a
 large node are therefore compared with three of them first, one being the most typical: the
-original, where the others are copies edited in different places.  Later steps skip nodes
-whose members are all connected, and pairs that are or have been compared.  Large nodes that
-still hold several groups go on through independent trees of their own until they are small.
-Tight groups just below the wanted similarity hardly part there; whatever a node holds besides
-its main group is therefore compared with all of the node once it is little enough.
-No large node is ever gathered into one task.
+original, where the others are copies edited in different places.  A text with many links so
+found is a hub.  Jaccard distance obeys the triangle inequality, so whatever is linked with a
+hub's neighbours lies within twice the wanted distance of the hub.  The few such texts that
+aren't connected yet are compared with all of its neighbours, on full sets and in blocks of a
+bounded size.  With that, the neighbours are settled and leave the trees.  What remains of the
+large nodes is less alike and goes on through independent trees until the nodes are small.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ from pedalgrid.llm.shingles import TOKENS, mixed, shingle_set, signature, simila
 SMALL = 24
 #: Tokens whose lowest bits make a text's sketch.
 SKETCH = 64
+#: Bytes of shingle sets that are compared in one task at a time, on each side.
+BLOCK = 1 << 21
 #: Bits that mark the ids somebody asks for; 8 MB.
 BITMAP = 1 << 26
 _ID = "doc_id"
@@ -133,26 +135,97 @@ def _likely(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
             .mapInArrow(check, pairs.select("a", "b").schema))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    kind = docs.schema[_ID]
-
+def _full_sets(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """doc_id and ``found``, the full shingle set, of the documents in ``pairs`` and few others."""
     def set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = [shingle_set(text, size).astype("<u8").tobytes() for text in utf8(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column(_ID), pa.array(found, pa.binary())], [_ID, "found"])
 
+    texts = _among(docs.select(_ID, "text"), _ID, pairs)
+    return saved(texts.mapInArrow(set_rows, T.StructType([docs.schema[_ID], T.StructField("found", T.BinaryType())])), "sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = zip(batch.column("set_a"), batch.column("set_b"), strict=True)
             yield batch.select(["a", "b"]).filter(pa.array([similar(x.as_py(), y.as_py(), percent) for x, y in sides], pa.bool_()))
 
-    texts = _among(docs.select(_ID, "text"), _ID, pairs)
-    sets = saved(texts.mapInArrow(set_rows, T.StructType([kind, T.StructField("found", T.BinaryType())])), "sets")
+    sets = _full_sets(pairs, docs, size)
     return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .mapInArrow(check, pairs.select("a", "b").schema))
 
 
+def _hubs(links: DataFrame) -> DataFrame:
+    """text and hub: of the linked texts with many links, the one that has most of them."""
+    both = links.select(F.col("a").alias("text"), F.col("b").alias("hub")).union(links.select("b", "a"))
+    hubs = both.groupBy("hub").agg(F.count("*").alias("degree")).filter(F.col("degree") > SMALL)
+    return (both.join(hubs, "hub").select("text", "hub", "degree").union(hubs.select(F.col("hub").alias("text"), "hub", "degree"))
+            .groupBy("text").agg(F.max(F.struct("degree", "hub")).alias("top")).select("text", "top.hub"))
+
+
+def _around(hubs: DataFrame, nodes: DataFrame, known: DataFrame, similarity: float) -> DataFrame:
+    """text and hub: texts that may be linked with a hub's neighbours, but aren't connected with them."""
+    parts = known.toDF("text", "part")
+    sketches = nodes.join(hubs.select(F.col("hub").alias("text")).distinct(), "text").groupBy("text").agg(F.min("sketch").alias("hub_sketch"))
+    centres = sketches.join(parts, "text").toDF("hub", "hub_sketch", "hub_part")
+    held = saved(nodes.join(hubs, "text").select("node", "hub").distinct().join(centres, "hub"), "held")
+    members = nodes.join(held.select("node").distinct(), "node", "left_semi").join(parts, "text", "left")
+    apart = F.col("part").isNull() | (F.col("part") != F.col("hub_part"))
+    return members.join(held, "node").filter(apart & _near("sketch", "hub_sketch", 2 * similarity - 1)).select("text", "hub").distinct()
+
+
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set of ``left`` shares with each set of ``right``."""
+    flat = [np.concatenate(sets) for sets in (left, right)]
+    owner = [np.repeat(np.arange(len(sets)), [len(s) for s in sets]) for sets in (left, right)]
+    shared = np.intersect1d(*flat)
+    counts = np.zeros((len(left), len(right)), np.float32)
+    at = [np.searchsorted(shared, f) for f in flat]
+    real = [np.append(shared, np.uint64(0))[a] == f if len(shared) else np.zeros(len(f), bool) for a, f in zip(at, flat, strict=True)]
+    for start in range(0, len(shared), 2048):
+        some = []
+        for k, sets in enumerate((left, right)):
+            here = real[k] & (at[k] >= start) & (at[k] < start + 2048)
+            held = np.zeros((len(sets), 2048), np.float32)
+            held[owner[k][here], at[k][here] - start] = 1
+            some.append(held)
+        counts += some[0] @ some[1].T
+    return counts
+
+
+def _settled(hubs: DataFrame, around: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) of the texts ``around`` hubs with the hubs' neighbours, at most one for each text and block."""
+    near = hubs.join(around.select("hub").distinct(), "hub", "left_semi")
+    sets = _full_sets(near.union(around.select("text", "hub")).toDF("a", "b"), docs, size).withColumnRenamed(_ID, "text")
+    sides = [saved(side.select("text", "hub").join(sets, "text"), "side") for side in (near, around)]
+    blocks = [side.groupBy("hub").agg(F.ceil(F.sum(F.length("found") + 64) / BLOCK).cast("int").alias(name)) for side, name in zip(sides, ("n_x", "n_y"), strict=True)]
+    counts = blocks[0].join(blocks[1], "hub")
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        place = F.pmod(F.xxhash64("text"), F.col(f"n_{own}")).cast("int")
+        return (side.join(counts, "hub").withColumn(own, place).withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)))
+                .select("hub", "x", "y", "text", "found").groupBy("hub", "x", "y"))
+
+    kind = hubs.schema["text"].dataType
+    schema = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
+
+    def meet(x: pa.Table, y: pa.Table) -> pa.Table:
+        ids = [side.column("text").combine_chunks() for side in (x, y)]
+        if not x.num_rows or not y.num_rows:
+            return pa.table([ids[1].slice(0, 0), ids[0].slice(0, 0)], schema.names)
+        found = [[np.frombuffer(s, "<u8") for s in side.column("found").to_pylist()] for side in (x, y)]
+        both = common_counts(found[1], found[0])
+        sizes = [np.array([len(s) for s in f]) for f in found]
+        linked = 100 * both >= percent * (sizes[1][:, None] + sizes[0] - both)
+        rows = np.flatnonzero(linked.any(1))
+        return pa.table([ids[1].take(pa.array(rows)), ids[0].take(pa.array(linked[rows].argmax(1)))], schema.names)
+
+    return dealt(sides[0], "x", "y").cogroup(dealt(sides[1], "y", "x")).applyInArrow(meet, schema)
+
+
 def _crowded(nodes: DataFrame, known: DataFrame | None) -> DataFrame:
     """Members of nodes that hold texts not connected yet: node, n, text, sketch, part, low, high.
 
@@ -248,12 +321,31 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: in
         return new
 
     signed = texts.select("text", "signature")
-    compare(_pairs(_crowded(saved(_nodes(signed, range(2), levels, similarity), "nodes"), known), similarity))
-    members = saved(_crowded(saved(_nodes(signed, range(2, trees), levels, similarity), "nodes"), known), "crowded")
+    settled = signed.select("text", F.col("text").alias("hub")).limit(0)
+
+    def settle() -> None:
+        """Find all links of the neighbours of new hubs, which then need no more comparisons."""
+        nonlocal links, known, settled
+        hubs = saved(_hubs(links).join(settled, "text", "left_anti"), "hubs")
+        if hubs.isEmpty():
+            return
+        around = saved(_around(hubs, nodes, known, similarity), "around")
+        if not around.isEmpty():
+            links = links.union(saved(_settled(hubs, around, docs, size, percent), "settled"))
+            known = components(links)
+        settled = settled.union(hubs)
+
+    first = saved(_nodes(signed, range(2), levels, similarity), "nodes")
+    compare(_pairs(_crowded(first, known), similarity))
+    others = saved(_nodes(signed, range(2, trees), levels, similarity), "nodes")
+    nodes = first.union(others)
+    settle()
+    members = saved(_crowded(others.join(settled, "text", "left_anti"), known), "crowded")
     compare(_pairs(members, similarity))
     few = SMALL
     while True:
-        large = members.filter(F.col("n") > SMALL).select("node", "text", "sketch")
+        settle()
+        large = members.filter(F.col("n") > SMALL).select("node", "text", "sketch").join(settled, "text", "left_anti")
         if large.isEmpty():
             break
         large = saved(_outside(saved(_crowded(large, known), "crowded")), "large")
