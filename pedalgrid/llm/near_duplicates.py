@@ -14,7 +14,8 @@ found is a hub.  Jaccard distance obeys the triangle inequality, so whatever is
 hub's neighbours lies within twice the wanted distance of the hub.  The few such texts that
 aren't connected yet are compared with all of its neighbours, on full sets and in blocks of a
 bounded size.  With that, the neighbours are settled and leave the trees.  What remains of the
-large nodes is less alike and goes on through independent trees until the nodes are small.
+large nodes is less alike: up to a fixed number of members it is compared exhaustively, and
+beyond that it goes on through independent trees until the nodes are small enough.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from pedalgrid.llm.shingles import TOKENS, mixed, shingle_set, signature, simila
 
 #: Members up to which a node is small.
 SMALL = 24
+#: Members up to which a node is compared exhaustively once hubs' neighbours have left it.
+MEDIUM = 2000
 #: Tokens whose lowest bits make a text's sketch.
 SKETCH = 64
 #: Bytes of shingle sets that are compared in one task at a time, on each side.
@@ -121,14 +124,17 @@ def _among(rows: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
     return rows.withColumn("_bit", bit).mapInArrow(marked, rows.schema)
 
 
-def _likely(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs whose signatures agree about as often as ``similarity`` asks, five deviations less."""
-    least = similarity - 5 * (similarity * (1 - similarity) / TOKENS) ** 0.5
+def _least(similarity: float) -> float:
+    """The share of tokens in common that texts of this similarity have at least: five deviations less."""
+    return similarity - 5 * (similarity * (1 - similarity) / TOKENS) ** 0.5
+
 
+def _likely(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs whose signatures agree about as often as ``similarity`` asks."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, TOKENS) for c in ("sign_a", "sign_b"))
-            yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(1) >= least))
+            yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(1) >= _least(similarity)))
 
     signed = _among(texts.select("text", "signature"), "text", pairs)
     return (pairs.join(signed.toDF("a", "sign_a"), "a").join(signed.toDF("b", "sign_b"), "b")
@@ -263,19 +269,26 @@ def _near(x: str, y: str, similarity: float) -> Column:
     return F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= int(SKETCH * odds + 5 * (SKETCH * odds * (1 - odds)) ** 0.5)
 
 
-def _outside(large: DataFrame) -> DataFrame:
-    """Members of large nodes with ``apart``, whether they are outside the most typical
-    member's group, and ``others``, how many of the node are."""
-    members = large.join(_typical(large), "node").select("node", "text", "part", "sketch", (F.col("part") != F.col("middle.part")).alias("apart"))
-    members = saved(members, "large")
-    return members.join(members.groupBy("node").agg(F.count_if("apart").alias("others")), "node")
+def _alike(members: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (text, other) of a node's members not connected yet whose signatures agree enough.
+
+    Every node, of at most ``MEDIUM`` members, is compared exhaustively inside one task.
+    """
+    kind = signed.schema["text"].dataType
 
+    def compare(node: pa.Table) -> pa.Table:
+        ids = node.column("text").combine_chunks()
+        found = np.frombuffer(b"".join(node.column("signature").to_pylist()), "<u2").reshape(-1, TOKENS)
+        part = node.column("part").combine_chunks().dictionary_encode().indices.to_numpy()
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for k in range(len(found) - 1):
+            other = np.flatnonzero(((found[k + 1 :] == found[k]).mean(1) >= _least(similarity)) & (part[k + 1 :] != part[k])) + k + 1
+            left.append(np.full(len(other), k))
+            right.append(other)
+        return pa.table([ids.take(pa.array(np.concatenate(side))) for side in (left, right)], ["text", "other"])
 
-def _rest(members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (text, other) of each member outside a node's main group with all the node's members."""
-    apart = members.filter("apart").select("node", F.col("text").alias("other"), F.col("part").alias("other_part"), F.col("sketch").alias("other_sketch"))
-    return (members.join(apart, (members["node"] == apart["node"]) & (F.col("part") != F.col("other_part")) & _near("sketch", "other_sketch", similarity))
-            .select("text", "other"))
+    return members.select("node", "text", "part").join(signed, "text").groupBy("node").applyInArrow(
+        compare, T.StructType([T.StructField("text", kind), T.StructField("other", kind)]))
 
 
 def _pairs(members: DataFrame, similarity: float) -> DataFrame:
@@ -289,7 +302,7 @@ def _pairs(members: DataFrame, similarity: float) -> DataFrame:
                       .select(F.col("x.text").alias("text"), F.col("y.text").alias("other")))
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: int = 16, levels: int = 6, inner: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: int = 16, levels: int = 6, inner: int = 4) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id, kept.
 
     Two texts are linked if their sets of ``size``-word shingles share at least ``percent``
@@ -307,18 +320,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: in
     similarity = percent / 100
     links, known, tried = None, None, None
 
-    def compare(some: DataFrame) -> bool:
-        """Confirm pairs not tried before and connect what they link; whether there was any link."""
+    def compare(some: DataFrame) -> None:
+        """Confirm pairs not tried before and connect what they link."""
         nonlocal links, known, tried
         pairs = some.select(F.greatest("text", "other").alias("a"), F.least("text", "other").alias("b")).distinct()
         pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "tried")
         tried = pairs if tried is None else tried.union(pairs)
         found = saved(_confirmed(saved(_likely(pairs, texts, similarity), "pairs"), docs, size, percent), "confirmed")
         links = found if links is None else links.union(found)
-        new = not found.isEmpty()
-        if new or known is None:
+        if known is None or not found.isEmpty():
             known = components(links)
-        return new
 
     signed = texts.select("text", "signature")
     settled = signed.select("text", F.col("text").alias("hub")).limit(0)
@@ -340,23 +351,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: in
     others = saved(_nodes(signed, range(2, trees), levels, similarity), "nodes")
     nodes = first.union(others)
     settle()
-    members = saved(_crowded(others.join(settled, "text", "left_anti"), known), "crowded")
-    compare(_pairs(members, similarity))
-    few = SMALL
+    deeper = others
     while True:
-        settle()
-        large = members.filter(F.col("n") > SMALL).select("node", "text", "sketch").join(settled, "text", "left_anti")
-        if large.isEmpty():
-            break
-        large = saved(_outside(saved(_crowded(large, known), "crowded")), "large")
+        members = saved(_crowded(deeper.join(settled, "text", "left_anti"), known), "crowded")
+        medium = members.filter(F.col("n").between(SMALL + 1, MEDIUM))
+        rest = members.filter((F.col("n") <= SMALL) | (F.col("n") > MEDIUM))
+        compare(_pairs(rest, similarity).union(_alike(medium, signed, similarity)))
+        large = members.filter(F.col("n") > MEDIUM).select("node", "text")
         if large.isEmpty():
             break
-        # A step may bring no link and the next one many, so only small nodes end this.
-        open_ = large.filter(F.col("others") > few).select("node", "text")
-        deeper = saved(_nodes(open_.join(signed, "text"), range(inner), levels // 2, similarity), "nodes")
-        members = saved(_crowded(deeper, known), "crowded")
-        compare(_pairs(members, similarity).union(_rest(large.filter(F.col("others") <= few), similarity)))
-        few, inner = 2 * few, 1
+        settle()
+        large = large.join(settled, "text", "left_anti")
+        deeper = saved(_nodes(large.join(signed, "text"), range(inner), levels // 2, similarity), "nodes")
     copied = texts.filter("copies > 1").select(*checksum, "text")
     named = (sets.join(saved(copied, "copied"), checksum, "left")
              .withColumn("text", F.coalesce("text", _ID)).drop("signature"))
