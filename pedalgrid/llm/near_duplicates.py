@@ -354,14 +354,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: in
     deeper = others
     while True:
         members = saved(_crowded(deeper.join(settled, "text", "left_anti"), known), "crowded")
-        medium = members.filter(F.col("n").between(SMALL + 1, MEDIUM))
-        rest = members.filter((F.col("n") <= SMALL) | (F.col("n") > MEDIUM))
-        compare(_pairs(rest, similarity).union(_alike(medium, signed, similarity)))
+        compare(_pairs(members, similarity))
+        settle()  # an original missed so far would leave all its copies to the next comparison
+        larger = members.filter(F.col("n") > SMALL).select("node", "text", "sketch").join(settled, "text", "left_anti")
+        members = saved(_crowded(larger, known), "crowded")
+        compare(_alike(members.filter(F.col("n") <= MEDIUM), signed, similarity))
         large = members.filter(F.col("n") > MEDIUM).select("node", "text")
         if large.isEmpty():
             break
-        settle()
-        large = large.join(settled, "text", "left_anti")
         deeper = saved(_nodes(large.join(signed, "text"), range(inner), levels // 2, similarity), "nodes")
     copied = texts.filter("copies > 1").select(*checksum, "text")
     named = (sets.join(saved(copied, "copied"), checksum, "left")
