@@ -2,9 +2,11 @@
 
 For one point the stations are pre-filtered by a latitude/longitude box that contains
 the radius, then filtered exactly.  For a whole table of points the stations are put
-in grid cells and each point is joined only with the cells its radius can reach (an
-equi-join on the cell key with an ``explode`` of the reachable cells), so the work is
-proportional to points x nearby stations, never points x all stations.
+in grid cells and each point is joined only with the cells it can reach (an equi-join on
+the cell key with an ``explode`` of the reachable cells).  The search starts close to each
+point, where about as many stations are expected as are wanted, and widens only for points
+that have not found enough, so the work is proportional to the stations wanted, however
+many lie within the radius.
 """
 
 from __future__ import annotations
@@ -17,10 +19,13 @@ from pyspark.sql import functions as F
 from pedalgrid.functions import great_circle_km, printf_round
 from pedalgrid.operators.stations import CURRENT_COLUMNS, STATION_CURRENT_SQL, newest_report, station_current
 from pedalgrid.settings import DEFAULT_SETTINGS
+from pedalgrid.sources.workdir import checkpoint_root
 
 KM_PER_DEGREE = 2 * math.pi * DEFAULT_SETTINGS.earth_radius_km / 360.0
-# Grid cell edge in degrees of latitude: about 1.1 km.
-CELL_DEGREES = 0.01
+# How much wider each further search around a point is.
+WIDER = 3.0
+# No two places are farther apart (km).
+FARTHEST = math.pi * DEFAULT_SETTINGS.earth_radius_km * 1.001
 # Half-width of a box that takes in every longitude.
 ALL_LONGITUDES = 360.0
 # Circles that reach this far north or south may hold a pole, around which all longitudes meet.
@@ -71,8 +76,34 @@ def nearby_stations(stations: DataFrame, history: DataFrame, lat: float, lng: fl
     )
 
 
-def _cell(col: Column) -> Column:
-    return F.floor(col / CELL_DEGREES).cast("long")
+def _first_reach(located: DataFrame, wanted: int) -> float:
+    """A distance (km) within which ``wanted`` stations lie if they are spread evenly."""
+    e = located.agg(F.count("*").alias("n"), *[f(c).alias(f"{f.__name__}_{c}") for c in ("s_lat", "s_lng") for f in (F.min, F.max)]).first()
+    if not e.n:
+        return FARTHEST
+    height, width = (KM_PER_DEGREE * (e[f"max_{c}"] - e[f"min_{c}"]) for c in ("s_lat", "s_lng"))
+    width *= math.cos(math.radians((e.min_s_lat + e.max_s_lat) / 2))
+    return max(0.01, math.sqrt(wanted * height * width / (math.pi * e.n)))
+
+
+def _within(points: DataFrame, located: DataFrame, reach: float) -> DataFrame:
+    """The nearest ``k`` stations of each point within its radius and ``reach`` (km), ranked."""
+    edge = max(reach / KM_PER_DEGREE, 1e-4)
+
+    def cell(col: Column) -> Column:
+        return F.floor(col / edge).cast("long")
+
+    cells = located.withColumn("cy", cell(F.col("s_lat"))).withColumn("cx", cell(F.col("s_lng")))
+    radius = F.least("radius_km", F.lit(reach))
+    dlat, dlng = _lat_pad(radius), _lng_pad(F.col("lat"), F.col("lng"), radius)
+    # Stations have no longitudes beyond 180 degrees, so wider boxes end there.
+    west, east = F.greatest(F.col("lng") - dlng, F.lit(-180.0)), F.least(F.col("lng") + dlng, F.lit(180.0))
+    around = points.withColumn("cy", F.explode(F.sequence(cell(F.col("lat") - dlat), cell(F.col("lat") + dlat)))).withColumn(
+        "cx", F.explode(F.sequence(cell(west), cell(east))))
+    d = great_circle_km(F.col("lat"), F.col("lng"), F.col("s_lat"), F.col("s_lng"))
+    hits = around.join(cells, ["cy", "cx"]).withColumn("d", d).where(F.col("d") <= radius)
+    nearest = Window.partitionBy("request_id").orderBy("d", "station_id")
+    return hits.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= F.col("k")).select("request_id", "k", "rank", "station_id", "d")
 
 
 def nearby_join(points: DataFrame, stations: DataFrame, history: DataFrame) -> DataFrame:
@@ -81,36 +112,29 @@ def nearby_join(points: DataFrame, stations: DataFrame, history: DataFrame) -> D
 
     Returns ``request_id, rank, station_id, distance_m, current_bikes``.
     """
+    checkpoint_root(points.sparkSession)
     located = stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "station_id",
         F.col("latitude").cast("double").alias("s_lat"),
         F.col("longitude").cast("double").alias("s_lng"),
     )
-    cells = located.withColumn("cy", _cell(F.col("s_lat"))).withColumn("cx", _cell(F.col("s_lng")))
-    p = points.where(F.col("lat").isNotNull() & F.col("lng").isNotNull() & (F.col("radius_km") >= 0))
-    dlat = _lat_pad(F.col("radius_km"))
-    dlng = _lng_pad(F.col("lat"), F.col("lng"), F.col("radius_km"))
-    # Cells outside the stations' own extent hold no station: clamping each point's
-    # range to it keeps a huge radius from exploding into empty cells.
-    ext = cells.agg(F.min("cy"), F.max("cy"), F.min("cx"), F.max("cx")).first()
-    if ext[0] is None:
-        return points.sparkSession.createDataFrame(
-            [], "request_id long, rank int, station_id string, distance_m long, current_bikes int")
-
-    def span(lo: Column, hi: Column, lo_bound: int, hi_bound: int) -> Column:
-        a, b = F.greatest(lo, F.lit(lo_bound)), F.least(hi, F.lit(hi_bound))
-        return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<bigint>"))
-
-    reach = (
-        p.withColumn("cy", F.explode(span(_cell(F.col("lat") - dlat), _cell(F.col("lat") + dlat), ext[0], ext[1])))
-        .withColumn("cx", F.explode(span(_cell(F.col("lng") - dlng), _cell(F.col("lng") + dlng), ext[2], ext[3])))
-    )
-    d = great_circle_km(F.col("lat"), F.col("lng"), F.col("s_lat"), F.col("s_lng"))
-    hits = reach.join(cells, ["cy", "cx"]).withColumn("d", d).where(F.col("d") <= F.col("radius_km"))
-    w = Window.partitionBy("request_id").orderBy("d", "station_id")
-    ranked = hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("k"))
+    left = points.where(F.col("lat").isNotNull() & F.col("lng").isNotNull() & (F.col("radius_km") >= 0) & (F.col("k") > 0))
+    most = left.agg(F.max("k").alias("k"), F.max("radius_km").alias("radius")).first()
+    widest = min(most.radius or 0.0, FARTHEST)
+    reach = min(_first_reach(located, most.k or 1), widest)
+    ranked = _within(left, located, reach).checkpoint()
+    found = ranked
+    while reach < widest:
+        # Points with k stations this close need no wider search.
+        enough = ranked.where(F.col("rank") == F.col("k")).select("request_id")
+        left = left.where(F.col("radius_km") > reach).join(enough, "request_id", "left_anti").checkpoint()
+        if left.isEmpty():
+            break
+        reach = min(reach * WIDER, widest)
+        ranked = _within(left, located, reach).checkpoint()
+        found = found.join(left.select("request_id"), "request_id", "left_anti").union(ranked)
     bikes = newest_report(history).select("station_id", "parking_bike_count")
-    return ranked.join(bikes, "station_id", "left").select(
+    return found.join(bikes, "station_id", "left").select(
         "request_id", F.col("rank").cast("int").alias("rank"), "station_id",
         F.rint(F.col("d") * 1000.0).cast("long").alias("distance_m"),
         F.coalesce("parking_bike_count", F.lit(0)).alias("current_bikes"),
