@@ -52,6 +52,12 @@ def test_per_station_top_k_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in p
 
 
+def test_history_requests_drop_reports_outside_their_time_where_they_are_read(spark):
+    p = plan(jobs.history_requests_batch(spark, f"{data_root()}/sf0.01"))
+    joins = [line for line in p.splitlines() if "BroadcastHashJoin [station_id" in line and "first#" in line]
+    assert joins and all("recorded_at" in line and "last#" in line for line in joins)
+
+
 def test_slot_refresh_prunes_date_partitions(spark, tmp_path):
     d = f"{data_root()}/sf0.001"
     store = TableStore(spark, str(tmp_path / "store"))
