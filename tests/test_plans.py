@@ -1,5 +1,6 @@
 """Physical-plan properties the jobs are designed for."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -52,6 +53,17 @@ def test_per_station_top_k_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in p
 
 
+@pytest.mark.parametrize("name", ["station_current", "latest_status"])
+def test_newest_times_pick_reports_where_history_is_read(spark, name):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        p = plan(getattr(jobs, name)(spark, f"{data_root()}/sf0.01"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert re.search(r"BroadcastHashJoin \[station_id#\d+, recorded_at#\d+\]", p)
+
+
 def test_history_requests_drop_reports_outside_their_time_where_they_are_read(spark):
     p = plan(jobs.history_requests_batch(spark, f"{data_root()}/sf0.01"))
     joins = [line for line in p.splitlines() if "BroadcastHashJoin [station_id" in line and "first#" in line]
