@@ -100,32 +100,31 @@ class LicenseModel:
     least: float
 
 
-def train_licenses(spark: SparkSession, docs: DataFrame, sample: int = 2000) -> LicenseModel:
+def train_licenses(spark: SparkSession, docs: DataFrame, ordinary: float = 400.0) -> LicenseModel:
     """Learn the families from ``NOTICES`` whole and in part, and what is none of them from
-    ``OTHERS`` and the paragraphs without a cue of at most ``sample`` texts.
+    ``OTHERS`` and the paragraphs without a cue of all texts.
 
-    At most ``sample`` windows of one half of them are learned from.  All windows of the other half set
-    the least certainty, which one text in a thousand passes.
+    All windows of one half of the texts are learned from; together they weigh as much as ``ordinary``
+    notices, however many they are.  All windows of the other half set the least certainty, which one
+    text in a thousand passes.
     """
     known = spark.createDataFrame([(f, t) for f, t in NOTICES] + [(NONE, t) for t in OTHERS], "family string, text string")
     families = sorted({f for f, _ in NOTICES})
     whole = windows(known.select(F.struct("family").alias("doc_id"), "text")).select(F.col("doc_id.family").alias("family"), "words")
     cut = F.explode(F.sequence(F.lit(0), F.greatest(F.least(F.size("words") - 5, F.lit(6)), F.lit(0)), F.lit(2))).alias("cut")
     parts = whole.select("family", "words", cut).select("family", F.slice("words", F.col("cut") + 1, F.lit(WINDOW)).alias("words"))
-    # Ids are chosen first, so that no task gathers whole texts; an id that repeats could stand for any number of them.
-    chosen = docs.groupBy("doc_id").count().filter("count = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    plain = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # ``sample`` rows
-    plain = plain.withColumn("text", F.array_join(F.filter(F.split("text", "\n"), lambda line: ~_cued(line)), "\n"))
+    plain = docs.select("doc_id", "text").withColumn("text", F.array_join(F.filter(F.split("text", "\n"), lambda line: ~_cued(line)), "\n"))
     plain = saved(windows(plain).select("doc_id", "words", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 1).alias("apart")), "plain")
-    learned = plain.filter("not apart").select(F.lit(NONE).alias("family"), "words").orderBy(F.xxhash64("words"), "words").limit(sample)
-    rows = saved(parts.union(learned).withColumn("terms", _terms("words")), "training")
-    number = F.coalesce(F.array_position(F.array(*map(F.lit, families)), F.col("family")), F.lit(0)).cast("double")  # 0: none
+    learned = plain.filter("not apart").select(F.lit(NONE).alias("family"), "words")
+    each = min(0.2, ordinary / max(learned.count(), 1))
     share = F.when(F.col("family") == NONE, 0.2).otherwise(1.0)
-    data = _hashed(rows).select(number.alias("label"), share.alias("weight"), "features")
+    rows = parts.withColumn("weight", share).union(learned.withColumn("weight", F.lit(each))).withColumn("terms", _terms("words"))
+    number = F.coalesce(F.array_position(F.array(*map(F.lit, families)), F.col("family")), F.lit(0)).cast("double")  # 0: none
+    data = _hashed(rows).select(number.alias("label"), "weight", "features")
     fit = LogisticRegression(family="multinomial", regParam=0.003, maxIter=40, weightCol="weight").fit(data)
     best = F.array_max(F.slice(vector_to_array("probability"), 2, len(families)))
     apart = _hashed(plain.filter("apart").withColumn("terms", _terms("words")))
-    usual = fit.transform(apart).groupBy("doc_id").agg(F.max(best).alias("best")).agg(F.percentile_approx("best", 0.999)).first()[0]
+    usual = fit.transform(apart).groupBy("doc_id").agg(F.max(best).alias("best")).agg(F.percentile_approx("best", 0.999, 1_000_000)).first()[0]
     return LicenseModel(families, fit, max(0.5, usual or 0.0))
 
 
