@@ -86,8 +86,10 @@ def _first_reach(located: DataFrame, wanted: int) -> float:
     return max(0.01, math.sqrt(wanted * height * width / (math.pi * e.n)))
 
 
-def _within(points: DataFrame, located: DataFrame, reach: float) -> DataFrame:
-    """The nearest ``k`` stations of each point within its radius and ``reach`` (km), ranked."""
+def _within(points: DataFrame, located: DataFrame, reach: float, most: int) -> DataFrame:
+    """The nearest ``k`` (up to ``most``) stations of each point within its radius and ``reach`` (km), ranked.
+
+    The fixed bound ``most`` lets tasks drop farther stations before the shuffle."""
     edge = max(reach / KM_PER_DEGREE, 1e-4)
 
     def cell(col: Column) -> Column:
@@ -103,7 +105,7 @@ def _within(points: DataFrame, located: DataFrame, reach: float) -> DataFrame:
     d = great_circle_km(F.col("lat"), F.col("lng"), F.col("s_lat"), F.col("s_lng"))
     hits = around.join(cells, ["cy", "cx"]).withColumn("d", d).where(F.col("d") <= radius)
     nearest = Window.partitionBy("request_id").orderBy("d", "station_id")
-    return hits.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= F.col("k")).select("request_id", "k", "rank", "station_id", "d")
+    return hits.withColumn("rank", F.row_number().over(nearest)).where((F.col("rank") <= most) & (F.col("rank") <= F.col("k"))).select("request_id", "k", "rank", "station_id", "d")
 
 
 def nearby_join(points: DataFrame, stations: DataFrame, history: DataFrame) -> DataFrame:
@@ -122,7 +124,7 @@ def nearby_join(points: DataFrame, stations: DataFrame, history: DataFrame) -> D
     most = left.agg(F.max("k").alias("k"), F.max("radius_km").alias("radius")).first()
     widest = min(most.radius or 0.0, FARTHEST)
     reach = min(_first_reach(located, most.k or 1), widest)
-    ranked = _within(left, located, reach).checkpoint()
+    ranked = _within(left, located, reach, most.k or 1).checkpoint()
     found = ranked
     while reach < widest:
         # Points with k stations this close need no wider search.
@@ -131,7 +133,7 @@ def nearby_join(points: DataFrame, stations: DataFrame, history: DataFrame) -> D
         if left.isEmpty():
             break
         reach = min(reach * WIDER, widest)
-        ranked = _within(left, located, reach).checkpoint()
+        ranked = _within(left, located, reach, most.k).checkpoint()
         found = found.join(left.select("request_id"), "request_id", "left_anti").union(ranked)
     bikes = newest_report(history).select("station_id", "parking_bike_count")
     return found.join(bikes, "station_id", "left").select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from pedalgrid import jobs
+from pedalgrid.operators import geo
 from pedalgrid.operators import history as hist_ops
 from pedalgrid.operators import stats as stats_ops
 from pedalgrid.sources.store import TableStore
@@ -70,6 +71,13 @@ def test_history_requests_drop_reports_outside_their_time_where_they_are_read(sp
     assert joins and all("recorded_at" in line and "last#" in line for line in joins)
 
 
+def test_radius_search_drops_farther_stations_before_the_shuffle(spark):
+    stations = read_table(spark, f"{data_root()}/sf0.001", "bike_stations").selectExpr(
+        "station_id", "double(latitude) s_lat", "double(longitude) s_lng")
+    points = spark.createDataFrame([(1, 37.5, 127.0, 5.0, 3)], "request_id long, lat double, lng double, radius_km double, k int")
+    assert plan(geo._within(points, stations, 5.0, 3)).count("WindowGroupLimit") == 2
+
+
 def test_slot_refresh_prunes_date_partitions(spark, tmp_path):
     d = f"{data_root()}/sf0.001"
     store = TableStore(spark, str(tmp_path / "store"))
