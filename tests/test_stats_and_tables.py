@@ -10,8 +10,10 @@ import pytest
 
 from conftest import _norm, data_root, duck, rows_of
 from feed_reference import records, verdict
-from pedalgrid import jobs
+from pedalgrid import functions, jobs
 from pedalgrid.operators import stats
+from pedalgrid.sources.store import TableStore
+from pedalgrid.sources.tables import read_table
 
 
 def _slot_sql(a: datetime) -> str:
@@ -147,3 +149,30 @@ def test_repeated_jobs_replace_their_own_rows_only(spark, tmp_path):
         assert all(path.stat().st_mtime_ns == time for path, time in files.items())
         exported = read_table(spark, d, name).count()
         assert store.read(name).count() == exported + (50 if name == "status_history" else 40)
+
+
+def test_whole_quotients_round_half_away_from_zero(spark):
+    pairs = [(1, 2), (-1, 2), (5, 10), (0, 7), (2, 3), (-7, 3), (10**14 * 9 + 5, 10), (10**17 + 5, 10), (4_999_999, 10**7), (None, 3), (3, 0)]
+    got = spark.createDataFrame(pairs[:-1], "t long, n long").select(functions.whole_quotient(F.col("t"), F.col("n"))).collect()
+    want = [None if t is None else int((Decimal(t) / n).quantize(Decimal(1), ROUND_HALF_UP)) for t, n in pairs[:-1]]
+    assert [r[0] for r in got] == want
+
+
+def test_rates_in_hundredths_equal_stored_rates(spark):
+    counts = [(b, r) for b in (*range(-3, 40), 999, 12_345) for r in (-1, 0, 3, 7, 16, 32, 800, None)]
+    bikes, racks = F.col("b"), F.col("r")
+    rows = spark.createDataFrame(counts, "b int, r int").where("r is null or r <= 0 or b / r < 999")
+    assert rows.where(functions.rate_hundredths(bikes, racks) != functions.availability_rate(bikes, racks) * 100).isEmpty()
+    assert rows.where(functions.rate_hundredths(bikes, racks).isNull()).isEmpty()
+
+
+def test_replayed_statistics_are_never_sorted(spark, tmp_path, capsys):
+    """Neither the replay nor reading its cells sorts reports or cells."""
+    d = f"{data_root()}/sf0.001"
+    cells = stats.stats_replay(read_table(spark, d, "status_history"), datetime(2026, 3, 2), datetime(2026, 3, 12))
+    store = TableStore(spark, str(tmp_path), d)
+    store.put("availability_stats", cells.withColumn("batch", F.lit("1")))
+    cells.explain()
+    store.read("availability_stats").groupBy("station_id").count().explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan and "Window [max" not in plan
