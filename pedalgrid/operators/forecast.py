@@ -1,12 +1,13 @@
 """How well the usual availability predicts, and a forecast that learns from past days.
 
-Everything works on sums per station, day and hour.  They are combined before the first
-shuffle, so a station with very many reports weighs no more than any other afterwards.
+Everything works on sums per station and hour, for all days side by side.  They are combined before
+the first shuffle, so a station with very many reports weighs no more than any other afterwards.
 """
 
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -52,37 +53,54 @@ def availability_backtest(history: DataFrame, stations: DataFrame, cut: datetime
         reports(expected.isin("high", "medium") & band.isin("low", "critical") & guess.isNotNull()).alias("let_downs"))
 
 
-def hourly_ratios(history: DataFrame) -> DataFrame:
-    """Sum and number of the ratios of bikes to racks per station, day and hour."""
-    return history.groupBy("station_id", F.to_date("recorded_at").alias("day"), F.hour("recorded_at").alias("hour")).agg(
-        F.sum(safe_ratio(F.col("parking_bike_count"), F.col("rack_total_count"))).alias("total"), F.count("*").alias("n"))
-
-
-def _known_before(hours: DataFrame, days: list[date]) -> DataFrame:
-    """What was known of each station before each of ``days``: station_id, target (the day),
-    hour and the features, for all 24 hours of every station with earlier reports."""
-    def weekend(day: Column) -> Column:
-        return weekday(day) >= 5
-
-    targets = F.explode(F.array(*[F.lit(d) for d in days]))
-    earlier = hours.select("*", targets.alias("target")).where("day < target")
-    weight = F.when(weekend(F.col("day")) == weekend(F.col("target")), 1.0).otherwise(OTHER_KIND)
-    sums = earlier.groupBy("station_id", "target", "hour").agg(F.sum(F.col("total") * weight).alias("total"), F.sum(F.col("n") * weight).alias("n"))
-    every_hour = sums.select("station_id", "target").distinct().select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    station = Window.partitionBy("station_id", "target")
-    near = station.orderBy("hour").rangeBetween(-1, 1)
-    means = every_hour.join(sums, ["station_id", "target", "hour"], "left").select(
-        "station_id", "target", "hour", (F.col("total") / F.col("n")).alias("same_hour"),
-        (F.sum("total").over(near) / F.sum("n").over(near)).alias("near_hours"),
-        (F.sum("total").over(station) / F.sum("n").over(station)).alias("all_hours"))
-    near_hours = F.coalesce("near_hours", "all_hours")
-    return means.select("station_id", "target", "hour", F.coalesce(F.col("same_hour"), near_hours).alias("same_hour"),
-                        near_hours.alias("near_hours"), "all_hours")
-
-
-def fit_forecast(hours: DataFrame, days: list[date]) -> LinearRegressionModel | None:
-    """How much each feature counts, learned from what happened on ``days``; None without any reports on them."""
-    seen = _known_before(hours, days).join(hours.withColumnRenamed("day", "target"), ["station_id", "target", "hour"])
+def hour_sums(history: DataFrame, first: date, days: int) -> DataFrame:
+    """One row per station and hour with sums (``total_k``) and numbers (``n_k``) of the ratios of bikes
+    to racks: k = 0 for workdays before ``first``, 1 for weekends before it, 2 and on for each of ``days`` days from it."""
+    day = F.to_date("recorded_at")
+    part = F.when(day < F.lit(first), F.when(weekday(day) >= 5, 1).otherwise(0)).otherwise(F.date_diff(day, F.lit(first)) + 2)
+    rows = history.select("station_id", F.hour("recorded_at").alias("hour"), part.alias("part"), safe_ratio(F.col("parking_bike_count"), F.col("rack_total_count")).alias("ratio"))
+    sums = [(F.coalesce(F.sum(F.when(F.col("part") == k, F.col("ratio"))), F.lit(0.0)).alias(f"total_{k}"), F.count_if(F.col("part") == k).alias(f"n_{k}")) for k in range(days + 2)]
+    return rows.groupBy("station_id", "hour").agg(*[c for pair in sums for c in pair])
+
+
+def known_before(sums: DataFrame, first: date, days: int) -> DataFrame:
+    """What was known of each station before each of ``days`` + 1 days from ``first``: station_id, hour and
+    ``days``, an array with the features, the number of earlier reports, and the day's own ``total`` and ``n``.
+
+    All days go side by side through one window over the 24 hours of a station.
+    """
+    def weight(k: int, part: int) -> float:
+        """How much a part of the sums counts for the k-th day."""
+        weekend = part == 1 if part < 2 else (first + timedelta(days=part - 2)).weekday() >= 5
+        return 1.0 if weekend == ((first + timedelta(days=k)).weekday() >= 5) else OTHER_KIND
+
+    def earlier(name: str, k: int) -> Column:
+        return reduce(Column.__add__, [F.col(f"{name}_{part}") * weight(k, part) for part in range(k + 2)])
+
+    every_hour = sums.select("station_id").distinct().select("station_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    own = [F.col(f"{name}_{k + 2}").alias(f"own_{name}_{k}") for k in range(days) for name in ("total", "n")]
+    before = [earlier(name, k).alias(f"{name}_before_{k}") for k in range(days + 1) for name in ("total", "n")]
+    rows = every_hour.join(sums, ["station_id", "hour"], "left").select("station_id", "hour", *own, *before)
+    station = Window.partitionBy("station_id").orderBy("hour")
+    near, whole = station.rangeBetween(-1, 1), station.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def features(k: int) -> Column:
+        def mean(over=None) -> Column:
+            total, n = (F.col(f"{name}_before_{k}") for name in ("total", "n"))
+            return total / F.nullif(n, F.lit(0.0)) if over is None else F.sum(total).over(over) / F.nullif(F.sum(n).over(over), F.lit(0.0))
+
+        near_hours = F.coalesce(mean(near), mean(whole))
+        seen = [F.col(f"own_{name}_{k}") if k < days else F.lit(None).cast(kind) for name, kind in (("total", "double"), ("n", "long"))]
+        return F.struct(F.coalesce(mean(), near_hours).alias("same_hour"), near_hours.alias("near_hours"), mean(whole).alias("all_hours"),
+                        seen[0].alias("total"), seen[1].alias("n"))
+
+    return rows.select("station_id", "hour", F.array(*[features(k) for k in range(days + 1)]).alias("days"))
+
+
+def fit_forecast(known: DataFrame, days: int) -> LinearRegressionModel | None:
+    """How much each feature counts, learned from what happened on the first ``days`` days of ``known``;
+    None without any reports on them."""
+    seen = known.select(F.explode(F.slice("days", 1, days)).alias("day")).select("day.*").where("n > 0 and all_hours is not null")
     rows = seen.select((F.col("total") / F.col("n")).alias("ratio"), "n", *FEATURES).checkpoint()  # read several times
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     if rows.isEmpty():
@@ -101,9 +119,11 @@ def availability_forecast(history: DataFrame, stations: DataFrame, day: date, le
     """
     start = datetime(day.year, day.month, day.day)
     checkpoint_root(history.sparkSession)
-    hours = hourly_ratios(history.where(F.col("recorded_at") < ntz(start))).checkpoint()
-    model = fit_forecast(hours, [day - timedelta(days=k) for k in range(1, learn_days + 1)])
-    known = _known_before(hours, [day])
+    first = day - timedelta(days=learn_days)
+    sums = hour_sums(history.where(F.col("recorded_at") < ntz(start)), first, learn_days).checkpoint()
+    days = known_before(sums, first, learn_days).checkpoint()
+    model = fit_forecast(days, learn_days)
+    known = days.select("station_id", "hour", F.get("days", F.lit(learn_days)).alias("day")).select("station_id", "hour", "day.*")
     guess = F.col("near_hours")
     if model is not None:
         guess = sum((F.lit(float(w)) * F.col(f) for w, f in zip(model.coefficients, FEATURES, strict=True)), F.lit(float(model.intercept)))
@@ -119,9 +139,11 @@ def forecast_errors(forecast: DataFrame, history: DataFrame, day: date) -> DataF
     hours = ["station_id", "hour"]
     start = datetime(day.year, day.month, day.day)
     ratio = safe_ratio(F.col("parking_bike_count"), F.col("rack_total_count"))
-    earlier = hourly_ratios(history.where(F.col("recorded_at") < ntz(start)))
-    usual = earlier.groupBy(*hours, weekday(F.col("day")).alias("weekday")).agg((F.sum("total") / F.sum("n")).alias("mean")).groupBy(
-        *hours).agg(F.avg("mean").alias("usual"))
+    earlier = history.where(F.col("recorded_at") < ntz(start)).select("station_id", F.hour("recorded_at").alias("hour"), weekday(F.col("recorded_at")).alias("weekday"), ratio.alias("ratio"))
+    means = earlier.groupBy(*hours).agg(*[F.avg(F.when(F.col("weekday") == k, F.col("ratio"))).alias(f"mean_{k}") for k in range(7)])
+    found = [F.col(f"mean_{k}") for k in range(7)]
+    usual = means.select(*hours, (reduce(Column.__add__, [F.coalesce(m, F.lit(0.0)) for m in found]) / reduce(
+        Column.__add__, [m.isNotNull().cast("int") for m in found])).alias("usual"))
     on_day = history.where(since_filter(history, start) & (F.col("recorded_at") < ntz(start + timedelta(days=1))))
     # Equal ratios at one hour are one row, so a busy station is no larger than others.
     seen = on_day.groupBy("station_id", F.hour("recorded_at").alias("hour"), ratio.alias("ratio")).agg(F.count("*").alias("n"))

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from conftest import data_root
-from pedalgrid.operators.forecast import availability_forecast, forecast_errors
+from pedalgrid.operators.forecast import OTHER_KIND, availability_forecast, forecast_errors, hour_sums, known_before
 from pedalgrid.operators.sequences import shortage_spells, station_flows
 from pedalgrid.schemas import HISTORY
 from pedalgrid.sources.tables import read_table
@@ -109,3 +109,24 @@ def test_forecast_from_a_single_day(spark, reports):
     first = table.where("recorded_at < '2026-03-03'")
     got = availability_forecast(first, stations, date(2026, 3, 3)).where("expected_ratio is not null")
     assert got.count() == 24 * first.select("station_id").distinct().count() > 0
+
+
+def test_what_is_known_before_each_day_equals_a_loop(reports):
+    """All days side by side in one row per station and hour."""
+    rows, table = reports
+    first, days = date(2026, 3, 4), 3
+    sums = hour_sums(table.where("recorded_at < '2026-03-07'"), first, days)
+    assert sums.count() == sums.select("station_id", "hour").distinct().count()
+    got = {(r.station_id, r.hour): r.days for r in known_before(sums, first, days).collect()}
+    assert len(got) == 24 * len({s for s, _ in got})
+    for k in range(days + 1):
+        day = first + timedelta(days=k)
+        total, n = Counter(), Counter()
+        for r in rows:
+            if r[4].date() < min(day, date(2026, 3, 7)):
+                weight = 1 if (r[4].weekday() >= 5) == (day.weekday() >= 5) else OTHER_KIND
+                total[r[1]] += weight * (r[2] / r[3] if r[3] > 0 else 0)
+                n[r[1]] += weight
+        for (station, _), known in got.items():
+            assert (known[k].all_hours is None) == (station not in n)
+            assert station not in n or known[k].all_hours == pytest.approx(total[station] / n[station])
