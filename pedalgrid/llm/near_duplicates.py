@@ -172,15 +172,25 @@ def _hubs(links: DataFrame) -> DataFrame:
             .groupBy("text").agg(F.max(F.struct("degree", "hub")).alias("top")).select("text", "top.hub"))
 
 
+def _apart(nodes: DataFrame, parts: DataFrame, held: DataFrame) -> DataFrame:
+    """Members of the nodes in ``held`` that aren't connected with all of the hubs there, with their part.
+
+    Most members of a hub's nodes belong to it already; they go before any is paired with hubs.
+    """
+    ends = held.groupBy("node").agg(F.min("hub_part").alias("low"), F.max("hub_part").alias("high")).alias("ends")
+    members = nodes.join(parts, "text", "left").alias("members")
+    apart = F.col("part").isNull() | (F.col("part") != F.col("low")) | (F.col("part") != F.col("high"))
+    return members.join(ends, (F.col("members.node") == F.col("ends.node")) & apart, "left_semi")
+
+
 def _around(hubs: DataFrame, nodes: DataFrame, known: DataFrame, similarity: float) -> DataFrame:
     """text and hub: texts that may be linked with a hub's neighbours, but aren't connected with them."""
     parts = known.toDF("text", "part")
     sketches = nodes.join(hubs.select(F.col("hub").alias("text")).distinct(), "text").groupBy("text").agg(F.min("sketch").alias("hub_sketch"))
     centres = sketches.join(parts, "text").toDF("hub", "hub_sketch", "hub_part")
     held = saved(nodes.join(hubs, "text").select("node", "hub").distinct().join(centres, "hub"), "held")
-    members = nodes.join(held.select("node").distinct(), "node", "left_semi").join(parts, "text", "left")
     apart = F.col("part").isNull() | (F.col("part") != F.col("hub_part"))
-    return members.join(held, "node").filter(apart & _near("sketch", "hub_sketch", 2 * similarity - 1)).select("text", "hub").distinct()
+    return _apart(nodes, parts, held).join(held, "node").filter(apart & _near("sketch", "hub_sketch", 2 * similarity - 1)).select("text", "hub").distinct()
 
 
 def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:

@@ -247,3 +247,11 @@ def test_empty_tables_give_empty_results(spark, odd_docs):
     assert near_duplicates.near_duplicates(none).isEmpty() and sharding.place_records(none)[0].isEmpty()
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert inner_products.greatest_products(vectors, F.col("vec_id") % 50 == 0).isEmpty()
+
+
+def test_members_connected_with_all_hubs_of_a_node_are_left_out(spark):
+    nodes = spark.createDataFrame([(1, t, 0) for t in range(6)] + [(2, 0, 0), (2, 5, 0), (3, 5, 0)], "node long, text long, sketch long")
+    parts = spark.createDataFrame([(0, 0), (1, 0), (2, 0), (3, 3)], "text long, part long")
+    held = spark.createDataFrame([(1, 0, 0, 0), (2, 0, 0, 0), (2, 3, 0, 3)], "node long, hub long, hub_sketch long, hub_part long")
+    left = {(r.node, r.text) for r in near_duplicates._apart(nodes, parts, held).collect()}
+    assert left == {(1, 3), (1, 4), (1, 5), (2, 0), (2, 5)}
