@@ -20,7 +20,7 @@ beyond that it goes on through independent trees until the nodes are small enoug
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -102,11 +102,12 @@ def _nodes(texts: DataFrame, trees: range, levels: int, similarity: float) -> Da
     return texts.mapInArrow(rows, schema)
 
 
-def _among(rows: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
+def _among(rows: DataFrame, key: str, pairs: DataFrame, make: Callable = iter, schema: T.StructType | None = None) -> DataFrame:
     """Rows whose ``key`` may occur in ``pairs``: all that do, and few others.
 
     Ids are marked in a bitmap of a fixed size, so rows that nobody asks for are dropped
-    where they are read instead of being shuffled for a join.
+    where they are read instead of being shuffled for a join.  ``make`` turns batches of the
+    others into batches of ``schema`` in the same pass, so that a task holds one Python worker.
     """
     bit = F.pmod(F.xxhash64(F.col(key)), F.lit(BITMAP))
     named = pairs.select(F.col("a").alias(key)).union(pairs.select("b")).select(bit.alias("bit"))
@@ -121,7 +122,7 @@ def _among(rows: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
             at = batch.column(batch.num_columns - 1).to_numpy()
             yield batch.select(range(batch.num_columns - 1)).filter(pa.array(((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)))
 
-    return rows.withColumn("_bit", bit).mapInArrow(marked, rows.schema)
+    return rows.withColumn("_bit", bit).mapInArrow(lambda batches: make(marked(batches)), schema or rows.schema)
 
 
 def _least(similarity: float) -> float:
@@ -136,7 +137,7 @@ def _likely(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, TOKENS) for c in ("sign_a", "sign_b"))
             yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(1) >= _least(similarity)))
 
-    signed = _among(texts.select("text", "signature"), "text", pairs)
+    signed = saved(_among(texts.select("text", "signature"), "text", pairs), "signed")
     return (pairs.join(signed.toDF("a", "sign_a"), "a").join(signed.toDF("b", "sign_b"), "b")
             .mapInArrow(check, pairs.select("a", "b").schema))
 
@@ -148,8 +149,8 @@ def _full_sets(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
             found = [shingle_set(text, size).astype("<u8").tobytes() for text in utf8(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column(_ID), pa.array(found, pa.binary())], [_ID, "found"])
 
-    texts = _among(docs.select(_ID, "text"), _ID, pairs)
-    return saved(texts.mapInArrow(set_rows, T.StructType([docs.schema[_ID], T.StructField("found", T.BinaryType())])), "sets")
+    schema = T.StructType([docs.schema[_ID], T.StructField("found", T.BinaryType())])
+    return saved(_among(docs.select(_ID, "text"), _ID, pairs, set_rows, schema), "sets")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:

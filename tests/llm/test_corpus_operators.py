@@ -255,3 +255,11 @@ def test_members_connected_with_all_hubs_of_a_node_are_left_out(spark):
     held = spark.createDataFrame([(1, 0, 0, 0), (2, 0, 0, 0), (2, 3, 0, 3)], "node long, hub long, hub_sketch long, hub_part long")
     left = {(r.node, r.text) for r in near_duplicates._apart(nodes, parts, held).collect()}
     assert left == {(1, 3), (1, 4), (1, 5), (2, 0), (2, 5)}
+
+
+def test_wanted_rows_are_picked_and_turned_into_sets_in_one_step(spark):
+    docs = spark.createDataFrame([(k, f"word{k} and more") for k in range(50)], "doc_id long, text string")
+    pairs = spark.createDataFrame([(3, 7), (7, 9)], "a long, b long")
+    lengths = near_duplicates._among(docs, "doc_id", pairs, lambda batches: (b.select(["doc_id"]) for b in batches), docs.select("doc_id").schema)
+    assert {r.doc_id for r in lengths.collect()} == {3, 7, 9}
+    assert lengths._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
