@@ -14,8 +14,9 @@ found is a hub.  Jaccard distance obeys the triangle inequality, so whatever is
 hub's neighbours lies within twice the wanted distance of the hub.  The few such texts that
 aren't connected yet are compared with all of its neighbours, on full sets and in blocks of a
 bounded size.  With that, the neighbours are settled and leave the trees.  What remains of the
-large nodes is less alike: up to a fixed number of members it is compared exhaustively, and
-beyond that it goes on through independent trees until the nodes are small enough.
+large nodes is less alike: up to a fixed number of members, signatures are compared exhaustively
+and those that agree, directly or through others, are compared on full sets in the same kind of
+blocks.  Beyond that it goes on through independent trees until the nodes are small enough.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,8 +40,8 @@ SMALL = 24
 MEDIUM = 2000
 #: Tokens whose lowest bits make a text's sketch.
 SKETCH = 64
-#: Bytes of shingle sets that are compared in one task at a time, on each side.
-BLOCK = 1 << 21
+#: Bytes of shingle sets that are compared in one task at a time, on each side; each set counts for ``ROW`` more.
+BLOCK, ROW = 1 << 21, 1 << 10
 #: Bits that mark the ids somebody asks for; 8 MB.
 BITMAP = 1 << 26
 _ID = "doc_id"
@@ -102,6 +103,11 @@ def _nodes(texts: DataFrame, trees: range, levels: int, similarity: float) -> Da
     return texts.mapInArrow(rows, schema)
 
 
+def _shared(nodes: DataFrame) -> DataFrame:
+    """Rows of nodes that more than one text reaches; most nodes have a single one.  Every row is shuffled once."""
+    return nodes.withColumn("n", F.count("*").over(Window.partitionBy("node"))).filter("n > 1").drop("n")
+
+
 def _among(rows: DataFrame, key: str, pairs: DataFrame, make: Callable = iter, schema: T.StructType | None = None) -> DataFrame:
     """Rows whose ``key`` may occur in ``pairs``: all that do, and few others.
 
@@ -213,20 +219,47 @@ def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     return counts
 
 
-def _settled(hubs: DataFrame, around: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) of the texts ``around`` hubs with the hubs' neighbours, at most one for each text and block."""
-    near = hubs.join(around.select("hub").distinct(), "hub", "left_semi")
-    sets = _full_sets(near.union(around.select("text", "hub")).toDF("a", "b"), docs, size).withColumnRenamed(_ID, "text")
-    sides = [saved(side.select("text", "hub").join(sets, "text"), "side") for side in (near, around)]
-    blocks = [side.groupBy("hub").agg(F.ceil(F.sum(F.length("found") + 64) / BLOCK).cast("int").alias(name)) for side, name in zip(sides, ("n_x", "n_y"), strict=True)]
+def first_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each linked row of a matrix with its first column."""
+    rows = np.flatnonzero(linked.any(1))
+    return rows, linked[rows].argmax(1)
+
+
+def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of links that connect all that ``linked`` connects, fewer than its rows and columns together."""
+    free_rows, free_columns = linked.any(1), linked.any(0)
+    found = [np.zeros((2, 0), np.int64)]
+    while free_rows.any():
+        rows = np.flatnonzero(free_rows)[:1]
+        free_rows[rows] = False
+        while len(rows):
+            columns = np.flatnonzero(linked[rows].any(0) & free_columns)
+            free_columns[columns] = False
+            found.append(np.stack([rows[linked[np.ix_(rows, columns)].argmax(0)], columns]))
+            rows = np.flatnonzero(linked[:, columns].any(1) & free_rows)
+            free_rows[rows] = False
+            if len(rows):
+                found.append(np.stack([rows, columns[linked[np.ix_(rows, columns)].argmax(1)]]))
+    return tuple(np.concatenate(found, axis=1))
+
+
+def _met(near: DataFrame, around: DataFrame, sets: DataFrame, percent: int, choose: Callable, same: bool = False) -> DataFrame:
+    """Links (a, b) of the texts ``around`` a hub with those ``near`` it, on full sets and in blocks.
+
+    ``choose`` picks which links of a block are kept.  With ``same``, both sides are the same texts.
+    """
+    sets = sets.withColumnRenamed(_ID, "text")
+    sides = [saved(side.select("text", "hub").join(sets, "text"), "side") for side in ((near,) if same else (near, around))]
+    sides = [sides[0], sides[-1].toDF(*sides[-1].columns)]  # columns of its own, also where both are the same
+    blocks = [side.groupBy("hub").agg(F.ceil(F.sum(F.length("found") + ROW) / BLOCK).cast("int").alias(name)) for side, name in zip(sides, ("n_x", "n_y"), strict=True)]
     counts = blocks[0].join(blocks[1], "hub")
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         place = F.pmod(F.xxhash64("text"), F.col(f"n_{own}")).cast("int")
         return (side.join(counts, "hub").withColumn(own, place).withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)))
-                .select("hub", "x", "y", "text", "found").groupBy("hub", "x", "y"))
+                .filter("x <= y" if same else "true").select("hub", "x", "y", "text", "found").groupBy("hub", "x", "y"))
 
-    kind = hubs.schema["text"].dataType
+    kind = near.schema["text"].dataType
     schema = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
 
     def meet(x: pa.Table, y: pa.Table) -> pa.Table:
@@ -236,11 +269,17 @@ def _settled(hubs: DataFrame, around: DataFrame, docs: DataFrame, size: int, per
         found = [[np.frombuffer(s, "<u8") for s in side.column("found").to_pylist()] for side in (x, y)]
         both = common_counts(found[1], found[0])
         sizes = [np.array([len(s) for s in f]) for f in found]
-        linked = 100 * both >= percent * (sizes[1][:, None] + sizes[0] - both)
-        rows = np.flatnonzero(linked.any(1))
-        return pa.table([ids[1].take(pa.array(rows)), ids[0].take(pa.array(linked[rows].argmax(1)))], schema.names)
+        rows, columns = choose(100 * both >= percent * (sizes[1][:, None] + sizes[0] - both))
+        return pa.table([ids[1].take(pa.array(rows)), ids[0].take(pa.array(columns))], schema.names)
+
+    return dealt(sides[0], "x", "y").cogroup(dealt(sides[1], "y", "x")).applyInArrow(meet, schema).filter("a != b")
+
 
-    return dealt(sides[0], "x", "y").cogroup(dealt(sides[1], "y", "x")).applyInArrow(meet, schema)
+def _settled(hubs: DataFrame, around: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) of the texts ``around`` hubs with the hubs' neighbours, at most one for each text and block."""
+    near = hubs.join(around.select("hub").distinct(), "hub", "left_semi")
+    sets = _full_sets(near.select("text", "hub").union(around.select("text", "hub")).toDF("a", "b"), docs, size)
+    return _met(near, around, sets, percent, first_links)
 
 
 def _crowded(nodes: DataFrame, known: DataFrame | None) -> DataFrame:
@@ -281,25 +320,30 @@ def _near(x: str, y: str, similarity: float) -> Column:
 
 
 def _alike(members: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (text, other) of a node's members not connected yet whose signatures agree enough.
+    """text and hub: members of a node whose signatures agree enough with others not connected yet.
 
-    Every node, of at most ``MEDIUM`` members, is compared exhaustively inside one task.
+    ``hub`` is the first text of those that agree, directly or through others, so a member has
+    one row however many it agrees with.  Every node, of at most ``MEDIUM`` members, is compared
+    exhaustively inside one task.
     """
     kind = signed.schema["text"].dataType
 
     def compare(node: pa.Table) -> pa.Table:
+        node = node.sort_by("text")
         ids = node.column("text").combine_chunks()
         found = np.frombuffer(b"".join(node.column("signature").to_pylist()), "<u2").reshape(-1, TOKENS)
         part = node.column("part").combine_chunks().dictionary_encode().indices.to_numpy()
-        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        first = np.arange(len(found))
         for k in range(len(found) - 1):
             other = np.flatnonzero(((found[k + 1 :] == found[k]).mean(1) >= _least(similarity)) & (part[k + 1 :] != part[k])) + k + 1
-            left.append(np.full(len(other), k))
-            right.append(other)
-        return pa.table([ids.take(pa.array(np.concatenate(side))) for side in (left, right)], ["text", "other"])
+            if (first[other] != first[k]).any():
+                joined = np.unique(first[np.append(other, k)])
+                first[np.isin(first, joined)] = joined[0]
+        rows = np.flatnonzero(np.bincount(first, minlength=len(first))[first] > 1)
+        return pa.table([ids.take(pa.array(rows)), ids.take(pa.array(first[rows]))], ["text", "hub"])
 
     return members.select("node", "text", "part").join(signed, "text").groupBy("node").applyInArrow(
-        compare, T.StructType([T.StructField("text", kind), T.StructField("other", kind)]))
+        compare, T.StructType([T.StructField("text", kind), T.StructField("hub", kind)])).distinct()
 
 
 def _pairs(members: DataFrame, similarity: float) -> DataFrame:
@@ -357,9 +401,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: in
             known = components(links)
         settled = settled.union(hubs)
 
-    first = saved(_nodes(signed, range(2), levels, similarity), "nodes")
+    first = saved(_shared(_nodes(signed, range(2), levels, similarity)), "nodes")
     compare(_pairs(_crowded(first, known), similarity))
-    others = saved(_nodes(signed, range(2, trees), levels, similarity), "nodes")
+    others = saved(_shared(_nodes(signed, range(2, trees), levels, similarity)), "nodes")
     nodes = first.union(others)
     settle()
     deeper = others
@@ -369,7 +413,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: in
         settle()  # an original missed so far would leave all its copies to the next comparison
         larger = members.filter(F.col("n") > SMALL).select("node", "text", "sketch").join(settled, "text", "left_anti")
         members = saved(_crowded(larger, known), "crowded")
-        compare(_alike(members.filter(F.col("n") <= MEDIUM), signed, similarity))
+        alike = saved(_alike(members.filter(F.col("n") <= MEDIUM), signed, similarity), "alike")
+        if not alike.isEmpty():
+            full = _full_sets(alike.toDF("a", "b"), docs, size)
+            links = links.union(saved(_met(alike, alike, full, percent, spanning_links, same=True), "met"))
+            known = components(links)
         large = members.filter(F.col("n") > MEDIUM).select("node", "text")
         if large.isEmpty():
             break

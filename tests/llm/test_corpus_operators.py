@@ -263,3 +263,51 @@ def test_wanted_rows_are_picked_and_turned_into_sets_in_one_step(spark):
     lengths = near_duplicates._among(docs, "doc_id", pairs, lambda batches: (b.select(["doc_id"]) for b in batches), docs.select("doc_id").schema)
     assert {r.doc_id for r in lengths.collect()} == {3, 7, 9}
     assert lengths._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
+def test_members_alike_have_one_row_each(spark):
+    """200 texts of one node that all agree, and one that agrees with none."""
+    rng = np.random.default_rng(1)
+    same, other = (rng.integers(0, 1 << 16, 128).astype("<u2").tobytes() for _ in range(2))
+    signed = spark.createDataFrame([*((k, bytearray(same)) for k in range(200)), (200, bytearray(other))], "text long, signature binary")
+    members = signed.selectExpr("1L AS node", "text", "text AS part")
+    got = [tuple(r) for r in near_duplicates._alike(members, signed, 0.8).collect()]
+    assert sorted(got) == [(k, 0) for k in range(200)]
+
+
+def test_links_within_a_group_connect_what_all_pairs_would(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20_000)  # several blocks
+    rng = np.random.default_rng(8)
+    docs = []
+    for k in range(90):  # chains in which only neighbours are similar
+        words = [f"g{k % 3}w{i + 4 * (k // 3)}" for i in range(60)]
+        docs.append((int(k), " ".join(words)))
+    rng.shuffle(docs)
+    docs = spark.createDataFrame([(int(k), str(t)) for k, t in docs], "doc_id long, text string")
+    group = docs.selectExpr("doc_id AS text", "0L AS hub")
+    sets = near_duplicates._full_sets(group.toDF("a", "b"), docs, 1)
+    links = near_duplicates._met(group, group, sets, 80, near_duplicates.spanning_links, same=True)
+    assert {(r.node, r.component) for r in near_duplicates.components(links).collect()} == {(k, k % 3) for k in range(90)}
+
+
+def test_spanning_links_are_few_and_connect_all():
+    linked = np.random.default_rng(4).random((70, 50)) < 0.03
+    linked[:20, :20] = True
+
+    def groups(rows, columns):
+        at = np.arange(120)
+        for _ in at:
+            for r, c in zip(rows, columns + 70, strict=True):
+                at[r] = at[c] = min(at[r], at[c])
+        return at.tolist()
+
+    rows, columns = near_duplicates.spanning_links(linked)
+    assert linked[rows, columns].all() and len(rows) < 120
+    assert groups(rows, columns) == groups(*np.nonzero(linked))
+
+
+def test_nodes_of_one_text_are_dropped_with_one_shuffle(spark):
+    nodes = spark.createDataFrame([(1, 5, 0), (1, 6, 0), (2, 5, 0), (3, 7, 0)], "node long, text long, sketch long")
+    shared = near_duplicates._shared(nodes)
+    assert {(r.node, r.text) for r in shared.collect()} == {(1, 5), (1, 6)}
+    assert shared._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
