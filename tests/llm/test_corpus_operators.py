@@ -240,6 +240,15 @@ def test_short_licence_notices_are_found(spark, odd_docs):
     assert {k: v for k, v in found.items() if v[0] != "none"} == {k: (family, True) for k, (family, _) in notices.items()}
 
 
+def test_words_that_no_notice_has_do_not_change_its_chance(spark, odd_docs):
+    """Notices made up for this test, each with other words around it."""
+    around = ["plum kettle", "violet harbour", "granite otter", "walnut lantern"]
+    docs = odd_docs.select("doc_id", "text").union(
+        spark.createDataFrame([(920 + k, f"{w} released under the MIT License. {w}") for k, w in enumerate(around)], "doc_id long, text string"))
+    found = licenses.find_licenses(docs, licenses.train_licenses(spark, docs)).filter("doc_id >= 920").collect()
+    assert {r.family for r in found} == {"mit"} and len({round(r.probability, 9) for r in found}) == 1
+
+
 def test_empty_tables_give_empty_results(spark, odd_docs):
     none = odd_docs.limit(0)
     assert packing.pack_documents(none).isEmpty() and packed_ids.pack_ids(none).isEmpty()
