@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalgrid.llm.common import saved, slices, utf8
-from pedalgrid.llm.components import components
+from pedalgrid.llm.components import both_ways, components
 from pedalgrid.llm.shingles import TOKENS, mixed, shingle_set, signature, similar
 
 #: Members up to which a node is small.
@@ -42,8 +42,8 @@ MEDIUM = 2000
 SKETCH = 64
 #: Bytes of shingle sets that are compared in one task at a time, on each side; each set counts for ``ROW`` more.
 BLOCK, ROW = 1 << 21, 1 << 10
-#: Bits that mark the ids somebody asks for; 8 MB.
-BITMAP = 1 << 26
+#: Bits for each id that somebody asks for, and at least and most for all of them; at most 8 MB.
+ROOM, BITMAP_LEAST, BITMAP = 64, 1 << 20, 1 << 26
 _ID = "doc_id"
 
 
@@ -108,19 +108,31 @@ def _shared(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("n", F.count("*").over(Window.partitionBy("node"))).filter("n > 1").drop("n")
 
 
+def _place(key: str, size: int) -> Column:
+    """The bit of an id in a bitmap of ``size`` bits."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(size))
+
+
+def _marks(pairs: DataFrame) -> np.ndarray:
+    """A bitmap of the ids in ``pairs``, as large as their number asks for: it passes through the driver."""
+    size = min(max(1 << (2 * ROOM * pairs.count()).bit_length(), BITMAP_LEAST), BITMAP)
+    bits = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(_place("id", size).alias("bit"))
+    words = bits.groupBy(F.shiftright("bit", 15).alias("word")).agg(F.bitmap_construct_agg(F.col("bit") % 32768).alias("bits")).collect()
+    marks = np.zeros(size // 8, np.uint8)
+    for r in words:
+        marks[r.word * 4096 : (r.word + 1) * 4096] = np.frombuffer(bytes(r.bits), np.uint8)
+    return marks
+
+
 def _among(rows: DataFrame, key: str, pairs: DataFrame, make: Callable = iter, schema: T.StructType | None = None) -> DataFrame:
     """Rows whose ``key`` may occur in ``pairs``: all that do, and few others.
 
-    Ids are marked in a bitmap of a fixed size, so rows that nobody asks for are dropped
+    Ids are marked in a bitmap of a bounded size, so rows that nobody asks for are dropped
     where they are read instead of being shuffled for a join.  ``make`` turns batches of the
     others into batches of ``schema`` in the same pass, so that a task holds one Python worker.
     """
-    bit = F.pmod(F.xxhash64(F.col(key)), F.lit(BITMAP))
-    named = pairs.select(F.col("a").alias(key)).union(pairs.select("b")).select(bit.alias("bit"))
-    words = (named.groupBy(F.shiftright("bit", 15).alias("word")).agg(F.bitmap_construct_agg(F.col("bit") % 32768).alias("bits"))).collect()
-    marks = np.zeros(BITMAP // 8, np.uint8)
-    for r in words:
-        marks[r.word * 4096 : (r.word + 1) * 4096] = np.frombuffer(bytes(r.bits), np.uint8)
+    marks = _marks(pairs)
+    bit = _place(key, 8 * len(marks))
     shared = rows.sparkSession.sparkContext.broadcast(marks)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,10 +185,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
 
 def _hubs(links: DataFrame) -> DataFrame:
     """text and hub: of the linked texts with many links, the one that has most of them."""
-    both = links.select(F.col("a").alias("text"), F.col("b").alias("hub")).union(links.select("b", "a"))
-    hubs = both.groupBy("hub").agg(F.count("*").alias("degree")).filter(F.col("degree") > SMALL)
-    return (both.join(hubs, "hub").select("text", "hub", "degree").union(hubs.select(F.col("hub").alias("text"), "hub", "degree"))
-            .groupBy("text").agg(F.max(F.struct("degree", "hub")).alias("top")).select("text", "top.hub"))
+    both = both_ways(links).toDF("text", "hub")
+    hubs = both.groupBy("hub").agg(F.count_if(F.col("text") != F.col("hub")).alias("degree")).filter(F.col("degree") > SMALL)
+    return both.join(hubs, "hub").groupBy("text").agg(F.max(F.struct("degree", "hub")).alias("top")).select("text", "top.hub")
 
 
 def _apart(nodes: DataFrame, parts: DataFrame, held: DataFrame) -> DataFrame:
@@ -277,7 +288,7 @@ def _met(near: DataFrame, around: DataFrame, sets: DataFrame, percent: int, choo
 
 def _settled(hubs: DataFrame, around: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) of the texts ``around`` hubs with the hubs' neighbours, at most one for each text and block."""
-    near = hubs.join(around.select("hub").distinct(), "hub", "left_semi")
+    near = saved(hubs.join(around.select("hub").distinct(), "hub", "left_semi"), "near")
     sets = _full_sets(near.select("text", "hub").union(around.select("text", "hub")).toDF("a", "b"), docs, size)
     return _met(near, around, sets, percent, first_links)
 
@@ -402,7 +413,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: in
         settled = settled.union(hubs)
 
     first = saved(_shared(_nodes(signed, range(2), levels, similarity)), "nodes")
-    compare(_pairs(_crowded(first, known), similarity))
+    compare(_pairs(saved(_crowded(first, known), "crowded"), similarity))
     others = saved(_shared(_nodes(signed, range(2, trees), levels, similarity)), "nodes")
     nodes = first.union(others)
     settle()

@@ -274,6 +274,11 @@ def test_wanted_rows_are_picked_and_turned_into_sets_in_one_step(spark):
     assert lengths._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
 
 
+def test_few_wanted_ids_make_a_small_bitmap(spark):
+    marks = near_duplicates._marks(spark.range(300).selectExpr("id AS a", "id + 1000 AS b"))
+    assert marks.nbytes <= 1 << 17 and 590 <= np.unpackbits(marks).sum() <= 600
+
+
 def test_members_alike_have_one_row_each(spark):
     """200 texts of one node that all agree, and one that agrees with none."""
     rng = np.random.default_rng(1)
