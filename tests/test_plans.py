@@ -43,6 +43,12 @@ def test_no_cartesian_product(spark, name):
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
 
 
+@pytest.mark.parametrize("name", ["feed_flatten", "feed_clean"])
+def test_page_bodies_are_parsed_once(spark, name):
+    p = plan(getattr(jobs, name)(spark, f"{data_root()}/sf0.01"))
+    assert p.count("regexp_replace(body") == 1
+
+
 def test_search_keyed_path_is_an_equi_join(spark):
     p = plan(jobs.search_requests_batch(spark, f"{data_root()}/sf0.01"))
     # Only the wildcard-only texts (a small broadcast table) use a non-equi join.
