Shuffle feed pages once and work out messages once (message_publish)

Symptom: message_publish shuffles about eight times what it reads.
Evidence: page bodies are shuffled to pick the newest copies (55 MB), then their parsed rows to judge each poll (62 MB), and both happen twice, for the topic's folder and for the result: 235 MB written and read for 0.03 GB of input.
Fix: deal the pages out by poll, which serves both steps, and store the messages once, so that the folder and the result are read from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 942 -> 586 s, shuffle 2.35 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.09 GB, longest task 20 -> 35 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 4460 -> 2437 s, shuffle 14.06 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 6.61 GB, longest task 28 -> 40 s, peak JVM execution memory of a task 604 -> 235 MB; with hot keys, at 1 GB of input CPU 994 -> 524 s, shuffle 2.35 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.09 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -452,10 +452,15 @@ def feed_rejects(spark: SparkSession, d: str) -> DataFrame:
 
 
 def message_publish(spark: SparkSession, d: str) -> DataFrame:
-    """Keyed messages of every raw record of accepted pages, also written to a folder."""
+    """Keyed messages of every raw record of accepted pages, also written to a folder.
+
+    They are stored once; the topic's folder and the result are both read from there."""
+    run = new_run_dir(spark, "topic")
     msgs = publish.message_publish(feed.accepted_records(_t(spark, d, "feed_pages")))
-    publish.write_messages(msgs, f"{new_run_dir(spark, 'topic')}/raw-bike-data")
-    return msgs
+    msgs.write.parquet(f"{run}/messages.parquet")
+    stored = spark.read.schema(msgs.schema).parquet(f"{run}/messages.parquet")
+    publish.write_messages(stored, f"{run}/raw-bike-data")
+    return stored
 
 
 def ingest_cycle(spark: SparkSession, d: str) -> DataFrame:

@@ -49,6 +49,16 @@ def test_page_bodies_are_parsed_once(spark, name):
     assert p.count("regexp_replace(body") == 1
 
 
+@pytest.mark.parametrize("name", ["feed_page_audit", "snapshot_split"])
+def test_pages_are_shuffled_once(spark, name):
+    assert plan(getattr(jobs, name)(spark, f"{data_root()}/sf0.01")).count("Exchange hashpartitioning") == 1
+
+
+def test_published_messages_are_read_from_where_they_are_stored(spark):
+    files = jobs.message_publish(spark, f"{data_root()}/sf0.001").inputFiles()
+    assert files and all("/messages.parquet/" in f for f in files)
+
+
 def test_search_keyed_path_is_an_equi_join(spark):
     p = plan(jobs.search_requests_batch(spark, f"{data_root()}/sf0.01"))
     # Only the wildcard-only texts (a small broadcast table) use a non-equi join.
