Keep a station's hours together when days are joined (station_flows)

Symptom: station_flows shuffles about six times what it reads.
Evidence: after the reports themselves (166 MB), one row per station, day and hour is shuffled twice: scattered by hour to join the days (122 MB), then by weekday and hour to be summed (83 MB).
Fix: join the days in a window over the station, which then needs no further shuffle for the sums. A station has at most 24 rows a day there, however often it reports, and rows of one station next to each other compress better.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 746 -> 654 s, shuffle 3.73 -> 2.27 GB, spill 0.00 -> 0.09 GB, read 0.52 -> 0.52 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 1040 -> 1309 MB; at 6 GB of input CPU 3293 -> 2760 s, shuffle 22.90 -> 13.61 GB, spill 0.81 -> 0.87 GB, read 3.09 -> 3.09 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 776 -> 608 s, shuffle 3.61 -> 2.20 GB, spill 0.00 -> 0.01 GB, read 0.51 -> 0.51 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 1275 -> 1309 MB.

@@ -1,8 +1,8 @@
 """What happens between a station's successive reports: spells without bikes, bikes taken and returned.
 
 A station's reports are put in order day by day, so that no task holds all reports of a
-busy station.  Only the first and last rows of each day go on to a second ordering, which
-joins the days at their seams: at most two rows a station and day.
+busy station.  What goes on to a second ordering, which joins the days at their seams, is at
+most two rows a station and day for spells, and one row an hour for flows.
 """
 
 from __future__ import annotations
@@ -73,9 +73,9 @@ def station_flows(history: DataFrame) -> DataFrame:
         F.count("change").alias("changes"), F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("taken"),
         F.sum(F.greatest("change", F.lit(0))).alias("returned"), F.max("opening").alias("opening"), F.max("closing").alias("closing"))
 
-    # A day's first report changes the count that the station's day before it closed with.
-    inside = F.col("opening").isNull() & F.col("closing").isNull()
-    seams = Window.partitionBy("station_id", F.when(inside, F.struct("day", "hour_of_day"))).orderBy("day", "hour_of_day")
+    # A day's first report changes the count that the station's day before it closed with.  However busy a
+    # station is, it has at most 24 rows a day here, so they stay together up to the sums by weekday and hour.
+    seams = Window.partitionBy("station_id").orderBy("day", "hour_of_day")
     before = F.last("closing", ignorenulls=True).over(seams.rowsBetween(Window.unboundedPreceding, -1))
     carried = hours.withColumn("carried", F.col("opening") - before)
     cells = carried.groupBy("station_id", weekday(F.col("day")).alias("day_of_week"), "hour_of_day").agg(

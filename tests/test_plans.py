@@ -59,6 +59,11 @@ def test_published_messages_are_read_from_where_they_are_stored(spark):
     assert files and all("/messages.parquet/" in f for f in files)
 
 
+def test_flows_take_one_shuffle_of_reports_and_one_of_hours(spark):
+    p = plan(jobs.station_flows(spark, f"{data_root()}/sf0.01"))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (?:(day)#)?", p) == [("station_id", ""), ("station_id", "day")]
+
+
 def test_search_keyed_path_is_an_equi_join(spark):
     p = plan(jobs.search_requests_batch(spark, f"{data_root()}/sf0.01"))
     # Only the wildcard-only texts (a small broadcast table) use a non-equi join.

@@ -87,6 +87,18 @@ def test_no_reports_give_no_spells_or_flows(reports):
     assert shortage_spells(empty).count() == station_flows(empty).count() == 0
 
 
+def test_flows_with_missing_values(spark):
+    """Reports without a count, a time or a station, and days that begin or end with such a report."""
+    def at(day, hour):
+        return datetime(2026, 3, day, hour)
+
+    seen = [("A", 5, at(2, 8)), ("A", None, at(2, 9)), ("A", 2, at(3, 8)), ("A", 4, at(3, 8)), ("A", None, at(4, 8)), ("A", 9, at(5, 8)),
+            ("A", 1, None), (None, 3, at(2, 8)), (None, 1, at(9, 8)), (None, 2, at(9, 8)), ("B", 7, at(2, 8))]
+    rows = [(k, station, bikes, 10, t, t) for k, (station, bikes, t) in enumerate(seen)]
+    got = [tuple(r) for r in station_flows(spark.createDataFrame(rows, HISTORY)).collect()]
+    assert sorted(got, key=str) == [("A", 0, 8, 1, 0, 4), ("A", 1, 8, 1, 0, 3), ("A", 3, 8, 1, 0, 5), (None, 0, 8, 1, 1, 0)]
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "sf0.01"])
 def test_forecast_beats_the_usual_values(spark, tables):
     history, stations = (read_table(spark, f"{data_root()}/{tables}", n) for n in ("status_history", "bike_stations"))
