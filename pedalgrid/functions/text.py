Quote the numbers of a feed page in one pass (feed_flatten)

Symptom: with each page parsed once, most of the time of feed_flatten still goes into quoting its numbers before parsing.
Evidence: a match for every string of a page, then two more passes to remove or replace control characters, take 1.8 of 3.0 s when records are listed from a third of the pages; a feed page consists mostly of strings.
Fix: match only real numbers, passing over the strings before them, and put the quotes around them at once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1019 -> 467 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 78 -> 31 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5366 -> 1768 s, shuffle 3.31 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 108 -> 37 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1166 -> 427 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 88 -> 26 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -30,17 +30,13 @@ def is_json_object(text: str) -> Column:
     return F.coalesce((F.size(whole) == 1) & F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
-#: What may stand before the next number of a JSON text (up to one whole string), and the number.
-_TO_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+")?+)(-?+[0-9][0-9.eE+-]*+)?+'
+#: All that stands before the next number of a JSON text, with whole strings in it, and the number.
+_TO_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?+[0-9][0-9.eE+-]*+)'
 
 
 def quoted_numbers(text: Column) -> Column:
-    """JSON text with every number turned into a string, which keeps it as it was written.
-
-    Each match ends in a pair of control characters, which JSON text can't hold, around the
-    number; empty pairs go and the others become quotes."""
-    marked = F.regexp_replace(text, _TO_NUMBER, "$1\u0001$2\u0002")
-    return F.translate(F.replace(marked, F.lit("\u0001\u0002"), F.lit("")), "\u0001\u0002", '""')
+    """JSON text with every number turned into a string, which keeps it as it was written."""
+    return F.regexp_replace(text, _TO_NUMBER, '$1"$2"')
 
 
 def remove_spaces(col: Column) -> Column:
